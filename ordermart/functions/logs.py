@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 COLOUR_CODE = r"\x1B\[\d+m"
 # '[yyyy-MM-dd HH:mm:ss] [LEVEL] layer: text' once colour codes are removed.
 RUN_LINE = r"^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\] \[([A-Z]+)\] ([^:]*): (.*)$"
-STEP_LINE = r"^step '(.*)' (done|failed: (.*))$"
+STEP_LINE = r"^step '([^']*)' (done|failed: (.*))$"
 READ_LINE = r"^read (\d+) rows$"
 FINISHED_LINE = r"^finished in ([0-9]+(?:\.[0-9]+)?) s$"
 # Edge white space: ASCII blanks and every Unicode space separator.
