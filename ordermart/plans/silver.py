@@ -64,7 +64,7 @@ def raw_landed(raw: DataFrame, files: DataFrame, before: str | None = None,
         sel = sel.filter(F.col("landed_at") >= F.to_timestamp_ntz(F.lit(since)))
     if through is not None:
         sel = sel.filter(F.col("landed_at") <= F.to_timestamp_ntz(F.lit(through)))
-    return raw.join(sel.select("file_id"), "file_id", "left_semi")
+    return raw.join(sel.select("file_id"), "file_id", "left_semi").select(*raw.columns)
 
 
 # Jobs that write.

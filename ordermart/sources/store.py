@@ -46,12 +46,16 @@ def widens(incoming: str, stored: str) -> bool:
 
 
 class TableStore:
-    """Tables of one deployment: ``<prefix>_<layer>.<table>`` under ``root``."""
+    """Tables of one deployment: ``<prefix>_<layer>.<table>`` under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "ordermart"):
+    Without a prefix each store gets a unique one, so stores opened in the
+    same session never share a namespace.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.prefix = prefix
+        self.prefix = prefix or f"ordermart_{uuid.uuid4().hex[:10]}"
 
     # Names and locations.
 
