@@ -266,3 +266,23 @@ SELECT ano, mes, rank, numero_pedido, vendas_total, quantidade_total, itens FROM
   SELECT *, CAST(row_number() OVER (PARTITION BY ano, mes
               ORDER BY vendas_total DESC NULLS LAST, numero_pedido) AS INTEGER) AS rank
   FROM per_order) WHERE rank <= 10"""
+
+
+def approx_distinct_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from ordermart.operators.estimates import approx_distinct_orders
+    return approx_distinct_orders(clean_lines(spark, folder))
+
+
+def approx_line_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from ordermart.operators.estimates import approx_amount_quantiles
+    return approx_amount_quantiles(clean_lines(spark, folder))
+
+
+def order_segments_kmeans(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    from ordermart.operators.estimates import order_segments
+    return order_segments(clean_lines(spark, folder), k)
+
+
+def revenue_forecast_monthly(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    from ordermart.operators.estimates import revenue_forecast
+    return revenue_forecast(clean_lines(spark, folder), horizon)
