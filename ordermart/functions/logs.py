@@ -39,3 +39,15 @@ def run_line_fields(line: Column) -> dict[str, Column]:
 def normalised(c: Column) -> Column:
     """Edge white space removed and lower-cased, for comparing names and events."""
     return F.lower(F.regexp_replace(c, EDGE_SPACE, ""))
+
+
+def failed_step(text: Column) -> Column:
+    """Quoted step name of a 'step 'S' failed: ...' text, else NULL."""
+    step = F.regexp_extract(text, r"^step '([^']*)' failed: ", 1)
+    return F.when(step != "", step)
+
+
+def failure_reason(text: Column) -> Column:
+    """Text after the first 'failed: ', exactly; NULL when absent."""
+    pos = F.instr(text, "failed: ")
+    return F.when(pos > 0, text.substr(pos + 8, F.length(text)))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ordermart.functions.logs import FINISHED_LINE, READ_LINE, STEP_LINE, run_line_fields
+from ordermart.functions.logs import (FINISHED_LINE, READ_LINE, STEP_LINE, failed_step,
+                                      failure_reason, run_line_fields)
 
 
 def parsed_lines(log: DataFrame) -> DataFrame:
@@ -70,12 +71,7 @@ def failed_run_list(log: DataFrame) -> DataFrame:
         F.min_by("at", "seq").alias("started_at"),
         F.min_by(F.struct("layer", "at", "text"), err_seq).alias("e"),
         F.max(is_err).alias("_failed"))
-    step = F.regexp_extract(F.col("e.text"), r"^step '([^']*)' failed: ", 1)
-    reason = F.when(F.col("e.text").contains("failed: "),
-                    F.substring_index(F.col("e.text"), "failed: ", -1))
-    reason = F.when(F.col("e.text").rlike(STEP_LINE), F.regexp_extract(F.col("e.text"), STEP_LINE, 3)
-                    ).otherwise(reason)
     return agg.filter(F.col("_failed")).select(
         "run_id", F.col("e.layer").alias("layer"), "started_at",
-        F.col("e.at").alias("failed_at"), F.when(step != "", step).alias("step"),
-        reason.alias("reason"))
+        F.col("e.at").alias("failed_at"), failed_step(F.col("e.text")).alias("step"),
+        failure_reason(F.col("e.text")).alias("reason"))

@@ -62,7 +62,6 @@ FAILED_RUNS_SQL = _LINES_SQL + r""", firsts AS (
                  FROM lines WHERE level = 'ERROR') WHERE rn = 1)
 SELECT e.run_id, e.layer, f.started_at, e.ts AS failed_at,
        nullif(regexp_extract(e.text, '^step ''([^'']*)'' failed: ', 1), '') AS step,
-       CASE WHEN regexp_full_match(e.text, 'step ''([^'']*)'' (done|failed: (.*))')
-            THEN regexp_extract(e.text, '^step ''([^'']*)'' (done|failed: (.*))$', 3)
-            WHEN contains(e.text, 'failed: ') THEN split_part(e.text, 'failed: ', -1) END AS reason
+       CASE WHEN contains(e.text, 'failed: ')
+            THEN substr(e.text, strpos(e.text, 'failed: ') + 8) END AS reason
 FROM errs e JOIN firsts f USING (run_id)"""
