@@ -1,10 +1,10 @@
 """Keep one row per key with a total survivor order.
 
-The survivor is picked with ``max(struct(order..., payload...))`` per key.
-That is an ordinary hash aggregate, so Spark combines rows map-side before
-the shuffle: a hot key (one order holding a large share of all rows) reaches
-the reduce side as at most one row per input partition, never as one
-unbounded group sorted in a single task.
+The survivor is ``row_number() == 1`` over the key ordered by the survivor
+columns.  Spark plans this with a partial ``WindowGroupLimit`` before the
+shuffle, so each input partition ships at most one row per key: a hot key
+(one order holding a large share of all rows) reaches the reduce side as
+at most one row per input partition, never as one unbounded group.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 LANDED_AT = "_landed_at"
 
@@ -29,10 +30,8 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     cols = df.columns
     rest = [c for c in cols if c not in order]
-    ranked = F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(list(order) + rest)])
-    names = {c: f"_{i}" for i, c in enumerate(list(order) + rest)}
-    best = df.groupBy(*keys).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col(f"_best.{names[c]}").alias(c) for c in cols])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in list(order) + rest])
+    return df.withColumn("_survivor", F.row_number().over(w)).filter(F.col("_survivor") == 1).select(*cols)
 
 
 def with_landed_at(df: DataFrame, files: DataFrame, file_id: str = "file_id") -> DataFrame:

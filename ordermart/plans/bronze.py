@@ -37,16 +37,20 @@ class BronzeLoad:
         return self.manifest.filter(F.col("outcome") == "loaded").select("file_id")
 
 
-def rejected_files(parsed: DataFrame) -> DataFrame:
-    """Files with at least one type conflict, with the first conflict as the reason."""
-    bad = parsed.filter(F.size("bad_columns") > 0)
-    return bad.groupBy("file_id").agg(
-        F.min(F.struct("line_no", F.col("bad_columns")[0].alias("col"))).alias("first"),
-        F.count(F.lit(1)).alias("bad_lines")
-    ).select("file_id", F.concat(F.lit("type conflict in "), F.col("first.col"),
-                                 F.lit(" on line "), F.col("first.line_no").cast("string"),
-                                 F.lit(" ("), F.col("bad_lines").cast("string"),
-                                 F.lit(" lines)")).alias("reason"))
+def file_outcomes(parsed: DataFrame) -> DataFrame:
+    """Per landed file: data lines, lines with a type conflict and the first
+    conflict (line and column), from one aggregate over the parsed lines."""
+    bad = F.size("bad_columns") > 0
+    first = F.min(F.when(bad, F.struct("line_no", F.col("bad_columns")[0].alias("col"))))
+    return parsed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(bad, 1)).alias("bad_lines"),
+        first.alias("first_bad"))
+
+
+def rejection_reason() -> "F.Column":
+    return F.concat(F.lit("type conflict in "), F.col("first_bad.col"), F.lit(" on line "),
+                    F.col("first_bad.line_no").cast("string"), F.lit(" ("),
+                    F.col("bad_lines").cast("string"), F.lit(" lines)"))
 
 
 def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
@@ -55,28 +59,32 @@ def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
 
     With ``skip_loaded`` a file whose id already has rows in the raw table
     is skipped, which makes the load safe to rerun after an interruption.
+    Accepted files are appended in one write job; the manifest records
+    each file as loaded, rejected (with the first conflict) or skipped.
     """
     report = report or RunReport("bronze")
     load_id = uuid.uuid4().hex
-    parsed = LT.ingest(lines).cache()
-    rejected = rejected_files(parsed).cache()
-    rows = parsed.join(rejected.select("file_id"), "file_id", "left_anti")
+    parsed = LT.ingest(lines).persist()
+    outcomes = file_outcomes(parsed).persist()
+    accepted = outcomes.filter(F.col("bad_lines") == 0).select("file_id", "lines")
     skipped = None
     if skip_loaded and store.exists("bronze", BRONZE_TABLE):
         present = store.read("bronze", BRONZE_TABLE).select("file_id").distinct()
-        skipped = rows.select("file_id").distinct().join(present, "file_id", "left_semi").cache()
-        rows = rows.join(skipped, "file_id", "left_anti")
-    rows = rows.select(*LANDED_NAMES, "file_id")
-    per_file = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+        skipped = accepted.join(present, "file_id", "left_semi")
+        accepted = accepted.join(present, "file_id", "left_anti")
+    rows = parsed.join(accepted.select("file_id"), "file_id", "left_semi").select(
+        *LANDED_NAMES, "file_id")
     with report.stage("append raw rows"):
-        added = store.append(rows, "bronze", BRONZE_TABLE)
+        added = store.append(report.watch("rows appended", rows), "bronze", BRONZE_TABLE)
+    report.collect_watched()
     if added:
         log.info("raw table gained columns %s", added)
-    manifest = per_file.select("file_id", F.lit("loaded").alias("outcome"), "rows",
-                               F.lit(None).cast("string").alias("reason"))
-    manifest = manifest.unionByName(rejected.select(
+    none = F.lit(None).cast("string")
+    manifest = accepted.select("file_id", F.lit("loaded").alias("outcome"),
+                               F.col("lines").alias("rows"), none.alias("reason"))
+    manifest = manifest.unionByName(outcomes.filter(F.col("bad_lines") > 0).select(
         "file_id", F.lit("rejected").alias("outcome"), F.lit(0).cast("bigint").alias("rows"),
-        "reason"))
+        rejection_reason().alias("reason")))
     if skipped is not None:
         manifest = manifest.unionByName(skipped.select(
             "file_id", F.lit("skipped").alias("outcome"), F.lit(0).cast("bigint").alias("rows"),
@@ -85,7 +93,7 @@ def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
     with report.stage("record load manifest"):
         store.append(manifest, "bronze", MANIFEST_TABLE)
     parsed.unpersist()
-    rejected.unpersist()
+    outcomes.unpersist()
     report.finish()
     mine = store.read("bronze", MANIFEST_TABLE).filter(F.col("load_id") == load_id)
     return BronzeLoad(load_id, mine, report)

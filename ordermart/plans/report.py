@@ -6,7 +6,8 @@ import logging
 import time
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger("ordermart")
 
@@ -18,6 +19,7 @@ class RunReport:
         self.layer = layer
         self.entries: list[dict] = []
         self.started = time.perf_counter()
+        self._watched: list[tuple[str, Observation]] = []
 
     @contextmanager
     def stage(self, name: str):
@@ -36,6 +38,18 @@ class RunReport:
         self._add(name, n, time.perf_counter() - t0, "INFO")
         return n
 
+    def watch(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` counting its rows as they flow through the next action."""
+        obs = Observation(f"{self.layer}:{name}:{len(self._watched)}")
+        self._watched.append((name, obs))
+        return df.observe(obs, F.count(F.lit(1)).alias("rows"))
+
+    def collect_watched(self) -> None:
+        """Record the counts observed by completed actions."""
+        for name, obs in self._watched:
+            self._add(name, obs.get.get("rows"), 0.0, "INFO")
+        self._watched = []
+
     def record(self, name: str, rows: int | None) -> None:
         self._add(name, rows, 0.0, "INFO")
 

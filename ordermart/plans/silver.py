@@ -83,12 +83,12 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
     report = report or RunReport(f"silver:{profile}")
     audit = (profile == "notebook") if audit is None else audit
     table = CLEAN_TABLE[profile]
-    report.rows("read raw rows", raw)
-    cleaned = clean_table(raw, files, profile)
+    cleaned = clean_table(report.watch("read raw rows", raw), files, profile)
     keys = list(CLEAN_KEYS)
     if not store.exists("silver", table):
         with report.stage("create clean table"):
             store.create(cleaned, "silver", table)
+        report.collect_watched()
     else:
         stored = store.read("silver", table)
         drift = schema_diff(stored.schema, cleaned.schema, lossless_ok=False)
@@ -103,6 +103,7 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
             require_unique(cleaned, keys)
             merged = upsert(stored, cleaned, keys, null_safe=True)
             store.replace(merged, "silver", table)
+        report.collect_watched()
         if audit:
             append_audit_event(store, store.name("silver", table), "data updated",
                                "rows merged into the clean table")
