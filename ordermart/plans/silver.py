@@ -100,7 +100,12 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
                                        f"schema drift: {drift}")
                 raise DriftError(f"schema drift on {table}: {drift}")
         with report.stage("merge into clean table"):
-            require_unique(cleaned, keys)
+            if profile == "pipeline":
+                # The pipeline table is keyed by (order, line), so a source repeating
+                # a key is rejected.  The prototype table is unique by (date, line)
+                # and may repeat (order, line); its merge replaces every matched
+                # target row with all source rows of that key.
+                require_unique(cleaned, keys)
             merged = upsert(stored, cleaned, keys, null_safe=True)
             store.replace(merged, "silver", table)
         report.collect_watched()
