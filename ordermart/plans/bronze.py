@@ -59,43 +59,40 @@ def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
 
     With ``skip_loaded`` a file whose id already has rows in the raw table
     is skipped, which makes the load safe to rerun after an interruption.
-    Accepted files are appended in one write job; the manifest records
-    each file as loaded, rejected (with the first conflict) or skipped.
+    The manifest (each file loaded, rejected with its first conflict, or
+    skipped) is written first, from the raw table as it was before this
+    load; the files it lists as loaded are then appended in one write job.
     """
     report = report or RunReport("bronze")
     load_id = uuid.uuid4().hex
     parsed = LT.ingest(lines).persist()
-    outcomes = file_outcomes(parsed).persist()
-    accepted = outcomes.filter(F.col("bad_lines") == 0).select("file_id", "lines")
-    skipped = None
+    outcomes = file_outcomes(parsed)
+    none = F.lit(None).cast("string")
+    outcome = F.when(F.col("bad_lines") > 0, "rejected").otherwise("loaded")
+    reason = F.when(F.col("bad_lines") > 0, rejection_reason()).otherwise(none)
     if skip_loaded and store.exists("bronze", BRONZE_TABLE):
-        present = store.read("bronze", BRONZE_TABLE).select("file_id").distinct()
-        skipped = accepted.join(present, "file_id", "left_semi")
-        accepted = accepted.join(present, "file_id", "left_anti")
-    rows = parsed.join(accepted.select("file_id"), "file_id", "left_semi").select(
-        *LANDED_NAMES, "file_id")
+        present = (store.read("bronze", BRONZE_TABLE).select("file_id").distinct()
+                   .withColumn("_present", F.lit(True)))
+        outcomes = outcomes.join(present, "file_id", "left")
+        skip = (F.col("bad_lines") == 0) & F.col("_present").isNotNull()
+        outcome = F.when(skip, "skipped").otherwise(outcome)
+        reason = F.when(skip, F.lit("already in the raw table")).otherwise(reason)
+    manifest = outcomes.select(
+        F.lit(load_id).alias("load_id"), "file_id", outcome.alias("outcome"),
+        F.when(outcome == "loaded", F.col("lines")).otherwise(F.lit(0)).cast("bigint").alias("rows"),
+        reason.alias("reason"))
+    with report.stage("record load manifest"):
+        store.append(manifest, "bronze", MANIFEST_TABLE)
+    mine = store.read("bronze", MANIFEST_TABLE).filter(F.col("load_id") == load_id)
+    accepted = mine.filter(F.col("outcome") == "loaded").select("file_id")
+    rows = parsed.join(accepted, "file_id", "left_semi").select(*LANDED_NAMES, "file_id")
     with report.stage("append raw rows"):
         added = store.append(report.watch("rows appended", rows), "bronze", BRONZE_TABLE)
     report.collect_watched()
     if added:
         log.info("raw table gained columns %s", added)
-    none = F.lit(None).cast("string")
-    manifest = accepted.select("file_id", F.lit("loaded").alias("outcome"),
-                               F.col("lines").alias("rows"), none.alias("reason"))
-    manifest = manifest.unionByName(outcomes.filter(F.col("bad_lines") > 0).select(
-        "file_id", F.lit("rejected").alias("outcome"), F.lit(0).cast("bigint").alias("rows"),
-        rejection_reason().alias("reason")))
-    if skipped is not None:
-        manifest = manifest.unionByName(skipped.select(
-            "file_id", F.lit("skipped").alias("outcome"), F.lit(0).cast("bigint").alias("rows"),
-            F.lit("already in the raw table").alias("reason")))
-    manifest = manifest.select(F.lit(load_id).alias("load_id"), "*")
-    with report.stage("record load manifest"):
-        store.append(manifest, "bronze", MANIFEST_TABLE)
     parsed.unpersist()
-    outcomes.unpersist()
     report.finish()
-    mine = store.read("bronze", MANIFEST_TABLE).filter(F.col("load_id") == load_id)
     return BronzeLoad(load_id, mine, report)
 
 
