@@ -18,7 +18,7 @@ from ordermart.plans.report import RunReport, log
 from ordermart.session import new_workspace
 from ordermart.sources import landed_text as LT
 from ordermart.sources.store import TableStore
-from ordermart.sources.tables import LANDED_TEXT, landing_files, raw_lines, read_table
+from ordermart.sources.tables import landed_text, landing_files, raw_lines
 
 BRONZE_TABLE = "sales_brute"
 MANIFEST_TABLE = "load_manifest"
@@ -106,27 +106,27 @@ def seeded_store(spark: SparkSession, folder: str, label: str) -> TableStore:
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append every landed file to the raw table (reloads double rows); return the table."""
     store = seeded_store(spark, folder, "bronze")
-    load_landed(store, read_table(spark, folder, LANDED_TEXT), skip_loaded=False)
+    load_landed(store, landed_text(spark, folder), skip_loaded=False)
     return store.read("bronze", BRONZE_TABLE)
 
 
 def bronze_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Rerun the raw load after an interruption: files already present are skipped."""
     store = seeded_store(spark, folder, "bronze-resume")
-    load_landed(store, read_table(spark, folder, LANDED_TEXT), skip_loaded=True)
+    load_landed(store, landed_text(spark, folder), skip_loaded=True)
     return store.read("bronze", BRONZE_TABLE)
 
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return LT.ingest(read_table(spark, folder, LANDED_TEXT))
+    return LT.ingest(landed_text(spark, folder))
 
 
 def csv_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return LT.type_conflicts(read_table(spark, folder, LANDED_TEXT))
+    return LT.type_conflicts(landed_text(spark, folder))
 
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
-    return LT.inferred_schemas(read_table(spark, folder, LANDED_TEXT))
+    return LT.inferred_schemas(landed_text(spark, folder))
 
 
 # Base columns of the raw table, in order, for header drift.

@@ -16,7 +16,7 @@ from ordermart.plans.gold import PIPELINE_MARTS, refresh_marts
 from ordermart.plans.report import RunReport
 from ordermart.plans.silver import clean_table, load_clean, prepared
 from ordermart.sources import landed_text as LT
-from ordermart.sources.tables import LANDED_TEXT, landing_files, raw_lines, read_table
+from ordermart.sources.tables import landed_text, landing_files, raw_lines
 
 
 def full_refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def full_refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
     load_clean(store, store.read("bronze", B.BRONZE_TABLE), files, "pipeline", run1)
     refresh_marts(store, "pipeline", run1)
     run2 = RunReport("cycle run 2")
-    loaded = B.load_landed(store, read_table(spark, folder, LANDED_TEXT), skip_loaded=True,
+    loaded = B.load_landed(store, landed_text(spark, folder), skip_loaded=True,
                            report=run2)
     bronze = store.read("bronze", B.BRONZE_TABLE)
     new_rows = bronze.join(loaded.loaded_files(), "file_id", "left_semi").select(*bronze.columns)
@@ -40,7 +40,7 @@ def full_refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each layer reads or writes: landing lines, raw, clean (both rule sets), marts."""
-    lines = read_table(spark, folder, LANDED_TEXT)
+    lines = landed_text(spark, folder)
     raw, files = raw_lines(spark, folder), landing_files(spark, folder)
     landing = lines.filter((F.col("line_no") >= 2)
                            & ~F.regexp_replace("line", r"\r+$", "").rlike(r"^\s*$"))
@@ -141,7 +141,7 @@ def schema_drift_gate(spark: SparkSession, folder: str) -> DataFrame:
     store = B.seeded_store(spark, folder, "gate")
     store.create(spark.createDataFrame([], AUDIT_SCHEMA), "logs", AUDIT_TABLE)
     try:
-        return gate_landed(store, read_table(spark, folder, LANDED_TEXT),
+        return gate_landed(store, landed_text(spark, folder),
                            landing_files(spark, folder))
     except DriftError as stop:
         return stop.args[1]
