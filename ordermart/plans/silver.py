@@ -99,6 +99,9 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
                     append_audit_event(store, store.name("silver", table), "schema changed",
                                        f"schema drift: {drift}")
                 raise DriftError(f"schema drift on {table}: {drift}")
+        with report.stage("stage cleaned rows"):
+            cleaned = store.stage(cleaned, f"clean-{profile}")
+        report.collect_watched()
         with report.stage("merge into clean table"):
             if profile == "pipeline":
                 # The pipeline table is keyed by (order, line), so a source repeating
@@ -108,7 +111,6 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
                 require_unique(cleaned, keys)
             merged = upsert(stored, cleaned, keys, null_safe=True)
             store.replace(merged, "silver", table)
-        report.collect_watched()
         if audit:
             append_audit_event(store, store.name("silver", table), "data updated",
                                "rows merged into the clean table")

@@ -146,6 +146,17 @@ class TableStore:
             self.spark.sql(f"DROP TABLE {full}")
         self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` once under the store's staging folder and read it back.
+
+        Later steps reuse the written rows instead of recomputing ``df``, and
+        their lineage starts at the files, so a lost executor costs a re-read,
+        not a recomputation from the raw input.
+        """
+        location = f"{self.root}/staging/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.format("parquet").save(location)
+        return self.spark.read.parquet(location)
+
     def analyze(self, layer: str, table: str) -> dict:
         """Compute and store table statistics; return row count and size in bytes."""
         full = self.name(layer, table)
