@@ -2,7 +2,9 @@
 
 A run-log line is ``[yyyy-MM-dd HH:mm:ss] [LEVEL] layer: text`` with the
 level possibly wrapped in colour codes.  A line identical to the previous
-line of its run is a repeat and counts once.
+line of its run is a repeat and counts once.  A repeat carries its
+original's time, so the previous line's time is the same with or without
+repeats.
 """
 
 from __future__ import annotations
@@ -15,18 +17,42 @@ from ordermart.functions.logs import (FINISHED_LINE, READ_LINE, STEP_LINE, faile
                                       failure_reason, run_line_fields)
 
 
-def parsed_lines(log: DataFrame) -> DataFrame:
-    """Lines of each run with repeats removed and fields parsed.
+def with_previous_line(log: DataFrame) -> DataFrame:
+    """Each line with the text of the line before it in its run (NULL for the first).
 
-    Repeats are found with ``lag`` over each run ordered by ``seq``; runs
-    are short, so each run's window is small even when runs are many.
+    The predecessor is found with an equi-join on (run, seq - 1), which hash
+    partitions on both columns, so one very long run is spread over many
+    tasks.  Where seq skips numbers, the lines just after a gap take the
+    last line before it from a window over block boundaries only: the
+    first and last line of each unbroken stretch of seq, a small set.
     """
-    by_run = Window.partitionBy("run_id").orderBy("seq")
+    lines = log.select("run_id", "seq", "line")
+    after = lines.select("run_id", (F.col("seq") + 1).alias("seq"), F.col("line").alias("prev_line"))
+    joined = lines.join(after, ["run_id", "seq"], "left")
+    starts = joined.filter(F.col("prev_line").isNull()).select(
+        "run_id", "seq", F.lit(None).cast("string").alias("line"), F.lit(0).alias("kind"))
+    successors = lines.select("run_id", (F.col("seq") - 1).alias("seq"))
+    ends = lines.join(successors, ["run_id", "seq"], "left_anti").select(
+        "run_id", "seq", "line", F.lit(1).alias("kind"))
+    w = Window.partitionBy("run_id").orderBy("seq", "kind")
+    bounds = (starts.unionByName(ends)
+              .withColumn("_before", F.lag("line").over(w))
+              .withColumn("_kind_before", F.lag("kind").over(w)))
+    gap_prev = bounds.filter((F.col("kind") == 0) & (F.col("_kind_before") == 1)).select(
+        "run_id", "seq", F.col("_before").alias("gap_prev"))
+    return joined.join(gap_prev, ["run_id", "seq"], "left").select(
+        "run_id", "seq", "line", F.coalesce("prev_line", "gap_prev").alias("prev_line"))
+
+
+def parsed_lines(log: DataFrame) -> DataFrame:
+    """Lines of each run with repeats removed, fields parsed and the previous
+    line's time (``prev_at``); a repeat of the previous line is dropped."""
     fields = run_line_fields(F.col("line"))
-    lines = log.select("run_id", "seq", "line", *[v.alias(k) for k, v in fields.items()])
-    return (lines.withColumn("_prev", F.lag("line").over(by_run))
-            .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("line")))
-            .drop("_prev"))
+    prev_at = run_line_fields(F.col("prev_line"))["at"]
+    lines = with_previous_line(log)
+    kept = lines.filter(F.col("prev_line").isNull() | (F.col("prev_line") != F.col("line")))
+    return kept.select("run_id", "seq", "line", *[v.alias(k) for k, v in fields.items()],
+                       prev_at.alias("prev_at"))
 
 
 def run_metrics(log: DataFrame) -> DataFrame:
@@ -52,12 +78,9 @@ def run_metrics(log: DataFrame) -> DataFrame:
 
 def step_timings(log: DataFrame) -> DataFrame:
     """One row per step line: run, layer, step, outcome, seconds since the previous line."""
-    lines = parsed_lines(log)
-    by_run = Window.partitionBy("run_id").orderBy("seq")
-    with_prev = lines.withColumn("_prev_at", F.lag("at").over(by_run))
-    steps = with_prev.filter(F.col("text").rlike(STEP_LINE))
+    steps = parsed_lines(log).filter(F.col("text").rlike(STEP_LINE))
     outcome = F.when(F.regexp_extract("text", STEP_LINE, 2) == "done", "done").otherwise("failed")
-    secs = (F.unix_timestamp("at") - F.unix_timestamp("_prev_at")).cast("bigint")
+    secs = (F.unix_timestamp("at") - F.unix_timestamp("prev_at")).cast("bigint")
     return steps.select("run_id", "layer", F.regexp_extract("text", STEP_LINE, 1).alias("step"),
                         outcome.alias("outcome"), secs.alias("seconds"))
 

@@ -35,6 +35,8 @@ def full_refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
     new_rows = bronze.join(loaded.loaded_files(), "file_id", "left_semi").select(*bronze.columns)
     load_clean(store, new_rows, files, "pipeline", run2)
     refresh_marts(store, "pipeline", run2)
+    run1.save(store)
+    run2.save(store)
     return store.read("gold", "sales_by_year").orderBy(F.col("ano").desc_nulls_last())
 
 

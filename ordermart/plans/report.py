@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
+from datetime import datetime
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +21,8 @@ class RunReport:
         self.layer = layer
         self.entries: list[dict] = []
         self.started = time.perf_counter()
+        self.run_id = uuid.uuid4().hex
+        self.started_at = datetime.now().strftime("%Y-%m-%d %H:%M:%S")
         self._watched: list[tuple[str, Observation]] = []
 
     @contextmanager
@@ -66,5 +70,11 @@ class RunReport:
         return total
 
     def as_frame(self, spark: SparkSession) -> DataFrame:
-        schema = "layer string, stage string, rows bigint, seconds double, level string"
-        return spark.createDataFrame([tuple(e.values()) for e in self.entries], schema)
+        schema = ("run_id string, started string, layer string, stage string, rows bigint, "
+                  "seconds double, level string")
+        rows = [(self.run_id, self.started_at, *e.values()) for e in self.entries]
+        return spark.createDataFrame(rows, schema)
+
+    def save(self, store, table: str = "run_metrics") -> None:
+        """Append this run's entries to the metrics table of the logs layer."""
+        store.append(self.as_frame(store.spark), "logs", table)

@@ -111,3 +111,20 @@ def test_audit_log_gets_one_update_row(spark):
     assert [(r.message,) for r in added] == [("data updated",)]
     assert after.count() == before.count() + 1
     assert AUDIT_TABLE == "audit_log"
+
+
+def test_run_reports_are_queryable(spark):
+    from ordermart.plans.report import RunReport
+    from ordermart.session import new_workspace
+    from ordermart.sources.store import TableStore
+    store = TableStore(spark, new_workspace(spark, "test-report"))
+    report = RunReport("bronze")
+    with report.stage("read"):
+        pass
+    report.rows("count", spark.range(5))
+    report.finish()
+    report.save(store)
+    saved = store.read("logs", "run_metrics").collect()
+    assert [(r.layer, r.stage, r.rows) for r in saved] == [
+        ("bronze", "read", None), ("bronze", "count", 5), ("bronze", "finished", None)]
+    assert len({r.run_id for r in saved}) == 1

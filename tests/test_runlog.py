@@ -40,3 +40,18 @@ def test_step_timings_and_failures(spark):
                      (2, "silver", "merge", "failed", 4)]
     failed = R.failed_run_list(frame(spark)).collect()
     assert [(r.run_id, r.step, r.reason) for r in failed] == [(2, "merge", "key: conflict")]
+
+
+def test_gaps_in_seq_keep_the_previous_line(spark):
+    # Made-up run whose seq skips numbers; the repeat after the gap is still a repeat.
+    lines = [
+        (5, 1, "[2024-01-05 10:00:00] [INFO] gold: run started"),
+        (5, 4, "[2024-01-05 10:00:07] [INFO] gold: step 'a' done"),
+        (5, 9, "[2024-01-05 10:00:07] [INFO] gold: step 'a' done"),
+        (5, 10, "[2024-01-05 10:00:12] [INFO] gold: step 'b' done"),
+    ]
+    df = spark.createDataFrame(lines, "run_id bigint, seq int, line string")
+    prev = {r.seq: r.prev_line for r in R.with_previous_line(df).collect()}
+    assert prev == {1: None, 4: lines[0][2], 9: lines[1][2], 10: lines[2][2]}
+    steps = sorted(tuple(r) for r in R.step_timings(df).collect())
+    assert steps == [(5, "gold", "a", "done", 7), (5, "gold", "b", "done", 5)]
