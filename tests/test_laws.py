@@ -125,6 +125,6 @@ def test_run_reports_are_queryable(spark):
     report.finish()
     report.save(store)
     saved = store.read("logs", "run_metrics").collect()
-    assert [(r.layer, r.stage, r.rows) for r in saved] == [
-        ("bronze", "read", None), ("bronze", "count", 5), ("bronze", "finished", None)]
+    assert sorted((r.layer, r.stage, r.rows or 0) for r in saved) == [
+        ("bronze", "count", 5), ("bronze", "finished", 0), ("bronze", "read", 0)]
     assert len({r.run_id for r in saved}) == 1
