@@ -12,7 +12,7 @@ from ordermart.functions.money import money_sum
 from ordermart.operators import marts as M
 from ordermart.plans.clean_sql import clean_sql, money_sum_sql
 from ordermart.plans.report import RunReport
-from ordermart.plans.silver import CLEAN_TABLE, clean_lines, load_clean
+from ordermart.plans.silver import clean_lines, load_clean, read_clean
 from ordermart.session import new_workspace
 from ordermart.sources.store import TableStore
 from ordermart.sources.tables import landing_files, raw_lines
@@ -48,7 +48,7 @@ def refresh_marts(store: TableStore, profile: str = "pipeline",
                   report: RunReport | None = None) -> dict[str, str]:
     """Read the clean table, rebuild each mart and replace its gold table."""
     report = report or RunReport(f"gold:{profile}")
-    clean = store.read("silver", CLEAN_TABLE[profile])
+    clean = read_clean(store, profile)
     specs = PIPELINE_MARTS if profile == "pipeline" else NOTEBOOK_MARTS
     names = {}
     for name, (build, _) in specs.items():

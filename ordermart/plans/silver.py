@@ -24,6 +24,10 @@ from ordermart.sources.store import TableStore
 from ordermart.sources.tables import landing_files, raw_lines
 
 CLEAN_KEYS = ("numero_pedido", "numero_linha_pedido")
+# Partition column of the stored clean table: a hash bucket of the merge key.
+BUCKET = "_bucket"
+BUCKETS_PROPERTY = "ordermart.buckets"
+DEFAULT_BUCKETS = 16
 CLEAN_TABLE = {"pipeline": "clean_sales", "notebook": "sales_clean"}
 PROFILES = ("pipeline", "notebook")
 # Instant splitting history from newer batches in the upsert example.
@@ -69,14 +73,30 @@ def raw_landed(raw: DataFrame, files: DataFrame, before: str | None = None,
 
 # Jobs that write.
 
+def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Add the key's hash bucket; a NULL line number hashes like any value."""
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*CLEAN_KEYS), F.lit(buckets)).cast("int"))
+
+
+def read_clean(store: TableStore, profile: str = "pipeline") -> DataFrame:
+    """The stored clean table without its bucket column."""
+    return store.read("silver", CLEAN_TABLE[profile]).drop(BUCKET)
+
+
 def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str = "pipeline",
-               report: RunReport | None = None, audit: bool | None = None) -> RunReport:
+               report: RunReport | None = None, audit: bool | None = None,
+               buckets: int = DEFAULT_BUCKETS) -> RunReport:
     """Clean ``raw`` and create or merge into the clean table.
 
-    First load creates the table.  Later loads compare schemas first:
-    the pipeline rules report drift and still merge; the notebook rules
-    append a 'schema changed' audit row and raise.  The notebook rules also
-    append a 'data updated' audit row after a merge and compute statistics.
+    First load creates the table, partitioned by a hash bucket of
+    (order, line).  Later loads compare schemas first: the pipeline rules
+    report drift and still merge; the notebook rules append a 'schema
+    changed' audit row and raise.  A merge stages the cleaned rows once,
+    reads only the buckets they touch, and overwrites just those buckets,
+    so its cost follows the batch, not the table.  A merge is idempotent:
+    rerunning it after a failure during the final commit repairs any
+    bucket left behind.  The notebook rules also append a 'data updated'
+    audit row after a merge and compute statistics.
     """
     from ordermart.plans.audit import DriftError, append_audit_event
 
@@ -87,11 +107,12 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
     keys = list(CLEAN_KEYS)
     if not store.exists("silver", table):
         with report.stage("create clean table"):
-            store.create(cleaned, "silver", table)
+            store.create_partitioned(with_bucket(cleaned, buckets), "silver", table, BUCKET)
+            store.set_property("silver", table, BUCKETS_PROPERTY, str(buckets))
         report.collect_watched()
     else:
         stored = store.read("silver", table)
-        drift = schema_diff(stored.schema, cleaned.schema, lossless_ok=False)
+        drift = schema_diff(stored.drop(BUCKET).schema, cleaned.schema, lossless_ok=False)
         if drift:
             log.error("schema drift on %s: %s", table, drift)
             if profile == "notebook":
@@ -99,9 +120,11 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
                     append_audit_event(store, store.name("silver", table), "schema changed",
                                        f"schema drift: {drift}")
                 raise DriftError(f"schema drift on {table}: {drift}")
+        stored_buckets = int(store.get_property("silver", table, BUCKETS_PROPERTY))
         with report.stage("stage cleaned rows"):
-            cleaned = store.stage(cleaned, f"clean-{profile}")
+            cleaned = store.stage(with_bucket(cleaned, stored_buckets), f"clean-{profile}")
         report.collect_watched()
+        touched = [r[0] for r in cleaned.select(BUCKET).distinct().collect()]
         with report.stage("merge into clean table"):
             if profile == "pipeline":
                 # The pipeline table is keyed by (order, line), so a source repeating
@@ -109,8 +132,9 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
                 # and may repeat (order, line); its merge replaces every matched
                 # target row with all source rows of that key.
                 require_unique(cleaned, keys)
-            merged = upsert(stored, cleaned, keys, null_safe=True)
-            store.replace(merged, "silver", table)
+            target = stored.filter(F.col(BUCKET).isin(touched))
+            merged = upsert(target, cleaned, keys, null_safe=True)
+            store.overwrite_partitions(merged, "silver", table, BUCKET)
         if audit:
             append_audit_event(store, store.name("silver", table), "data updated",
                                "rows merged into the clean table")
@@ -127,14 +151,14 @@ def silver_load(spark: SparkSession, folder: str) -> DataFrame:
     """Create the clean table from all raw lines and return it as stored."""
     store = TableStore(spark, new_workspace(spark, "silver"))
     load_clean(store, raw_lines(spark, folder), landing_files(spark, folder), "pipeline")
-    return store.read("silver", CLEAN_TABLE["pipeline"])
+    return read_clean(store, "pipeline")
 
 
 def silver_load_notebook(spark: SparkSession, folder: str) -> DataFrame:
     """Create the clean table under the prototype rules and return it as stored."""
     store = TableStore(spark, new_workspace(spark, "silver-notebook"))
     load_clean(store, raw_lines(spark, folder), landing_files(spark, folder), "notebook")
-    return store.read("silver", CLEAN_TABLE["notebook"])
+    return read_clean(store, "notebook")
 
 
 def clean_lines(spark: SparkSession, folder: str, profile: str = "pipeline") -> DataFrame:
@@ -154,7 +178,7 @@ def silver_upsert(spark: SparkSession, folder: str, split: str = UPSERT_SPLIT) -
     store = TableStore(spark, new_workspace(spark, "silver-upsert"))
     load_clean(store, raw_landed(raw, files, before=split), files, "pipeline")
     load_clean(store, raw_landed(raw, files, since=split), files, "pipeline")
-    return store.read("silver", CLEAN_TABLE["pipeline"])
+    return read_clean(store, "pipeline")
 
 
 def merge_upsert(spark: SparkSession, folder: str, split: str = UPSERT_SPLIT) -> DataFrame:

@@ -146,6 +146,34 @@ class TableStore:
             self.spark.sql(f"DROP TABLE {full}")
         self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
 
+    def create_partitioned(self, df: DataFrame, layer: str, table: str, column: str) -> None:
+        """Create a table partitioned by ``column`` (one folder per value)."""
+        self.ensure_layers((layer,))
+        (df.repartition(column).write.format("parquet").partitionBy(column)
+         .option("path", self._new_location(layer, table)).saveAsTable(self.name(layer, table)))
+
+    def overwrite_partitions(self, df: DataFrame, layer: str, table: str, column: str) -> None:
+        """Replace exactly the partitions present in ``df``; others stay as they are.
+
+        New files are written to a staging folder and moved into place at
+        job commit, so a failure before the commit leaves the table as it was.
+        ``df`` may read the partitions it replaces.
+        """
+        full = self.name(layer, table)
+        order = self.read(layer, table).columns
+        (df.select(*order).repartition(column).write
+         .option("partitionOverwriteMode", "dynamic").insertInto(full, overwrite=True))
+        self.spark.catalog.refreshTable(full)
+
+    def set_property(self, layer: str, table: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+    def get_property(self, layer: str, table: str, key: str) -> str | None:
+        for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect():
+            if r.key == key:
+                return r.value
+        return None
+
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` once under the store's staging folder and read it back.
 

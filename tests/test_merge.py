@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ordermart.operators.merge import DuplicateKeys, require_unique, schema_diff, upsert
-from ordermart.plans.silver import CLEAN_KEYS, CLEAN_TABLE, clean_table, load_clean
+from ordermart.plans.silver import CLEAN_KEYS, clean_table, load_clean, read_clean
 from ordermart.session import new_workspace
 from ordermart.sources.store import TableStore
 from rows import files_frame, landed, raw_frame
@@ -59,8 +59,32 @@ def test_staged_loads_create_then_merge(spark):
     files = files_frame(spark, [(1, landed(1)), (2, landed(2))])
     store = TableStore(spark, new_workspace(spark, "test-merge"))
     load_clean(store, raw_frame(spark, file_id=1), files)
-    first = sorted_rows(store.read("silver", CLEAN_TABLE["pipeline"]))
+    first = sorted_rows(read_clean(store))
     load_clean(store, raw_frame(spark, file_id=2), files)
-    again = sorted_rows(store.read("silver", CLEAN_TABLE["pipeline"]))
+    again = sorted_rows(read_clean(store))
     assert len(first) == len(again) == 9
     assert first == again
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    import os
+
+    from ordermart.plans.silver import BUCKET, CLEAN_TABLE
+    files = files_frame(spark, [(1, landed(1)), (2, landed(2))])
+    store = TableStore(spark, new_workspace(spark, "test-buckets"))
+    load_clean(store, raw_frame(spark, file_id=1), files, buckets=8)
+    root = store.location("silver", CLEAN_TABLE["pipeline"]).replace("file:", "")
+
+    def listing():
+        return {d: sorted(f for f in os.listdir(os.path.join(root, d)) if f.endswith(".parquet"))
+                for d in os.listdir(root) if d.startswith(f"{BUCKET}=")}
+
+    before = listing()
+    fix = raw_frame(spark, [(7, 5, 30.0, 1, 150.0, "10/3/2022 0:00", "Resolved", 4, 10, 2022)], file_id=2)
+    load_clean(store, fix, files)
+    after = listing()
+    changed = [d for d in after if after[d] != before.get(d)]
+    assert len(changed) == 1
+    row = read_clean(store).filter(F.col("numero_pedido") == 7).collect()
+    assert [r.quantidade_pedida for r in row] == [5]
+    assert read_clean(store).count() == 9
