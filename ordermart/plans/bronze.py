@@ -24,6 +24,8 @@ BRONZE_TABLE = "sales_brute"
 MANIFEST_TABLE = "load_manifest"
 MANIFEST_SCHEMA = "load_id string, file_id bigint, outcome string, rows bigint, reason string"
 LANDED_NAMES = [c for c, _ in LT.LANDED_COLUMNS]
+# Error lines logged per drift report; the report itself lists every difference.
+LOGGED_DRIFTS = 1000
 
 
 @dataclass
@@ -197,8 +199,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Columns added, missing or retyped per landed file against the raw table."""
     inferred = csv_schema_inference(spark, folder)
     report = drift_against(raw_stored_schema(raw_lines(spark, folder)), inferred)
-    drifting = report.select("file_id").distinct().collect()
-    for r in drifting[:1000]:
+    for r in report.select("file_id").distinct().limit(LOGGED_DRIFTS).collect():
         log.error("schema drift in landed file %s", r.file_id)
     return report
 
