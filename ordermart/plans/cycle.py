@@ -61,13 +61,12 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts + [total])
 
 
-def change_set(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """Per file, in landing order: keys it inserts, updates or leaves unchanged.
+def key_versions(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Each file's cleaned version of each key, with the previous file's version.
 
-    Each file's rows are cleaned and deduplicated within the file; the
-    state before a file holds, per key, the version of the latest earlier
-    file, so ``lag`` over each key's versions (at most one per file) gives
-    the comparison without replaying files one by one.
+    Rows are cleaned and deduplicated within each file; ``row`` is the clean
+    row and ``_prev`` the version of the latest earlier file holding the key
+    (NULL for the first).  A key's window holds at most one row per file.
     """
     keys = ["ORDERNUMBER", "ORDERLINENUMBER"]
     stamped = with_landed_at(prepared(raw), files)
@@ -79,7 +78,33 @@ def change_set(raw: DataFrame, files: DataFrame) -> DataFrame:
                                content.alias("row"))
     w = Window.partitionBy("numero_pedido", "numero_linha_pedido").orderBy(
         F.col(LANDED_AT).asc_nulls_first(), F.col("file_id").asc())
-    flagged = versions.withColumn("_prev", F.lag("row").over(w))
+    return versions.withColumn("_prev", F.lag("row").over(w))
+
+
+def status_transitions(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """How resent versions change an order line's stored status: per (from, to)
+    status pair, the number of changes and of distinct keys changed."""
+    changed = key_versions(raw, files).filter(
+        F.col("_prev").isNotNull()
+        & ~F.col("_prev.status_pedido").eqNullSafe(F.col("row.status_pedido")))
+    return changed.groupBy(F.col("_prev.status_pedido").alias("from_status"),
+                           F.col("row.status_pedido").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_distinct(F.struct("numero_pedido", "numero_linha_pedido")).alias("keys"))
+
+
+def status_transitions_query(spark: SparkSession, folder: str) -> DataFrame:
+    return status_transitions(raw_lines(spark, folder), landing_files(spark, folder))
+
+
+def change_set(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file, in landing order: keys it inserts, updates or leaves unchanged.
+
+    The state before a file holds, per key, the version of the latest
+    earlier file, so comparing each version with its predecessor
+    (:func:`key_versions`) gives the counts without replaying files one by one.
+    """
+    flagged = key_versions(raw, files)
     counts = flagged.groupBy("file_id").agg(
         F.count(F.when(F.col("_prev").isNull(), 1)).alias("inserted"),
         F.count(F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("row")), 1))

@@ -128,3 +128,18 @@ def test_run_reports_are_queryable(spark):
     assert sorted((r.layer, r.stage, r.rows or 0) for r in saved) == [
         ("bronze", "count", 5), ("bronze", "finished", 0), ("bronze", "read", 0)]
     assert len({r.run_id for r in saved}) == 1
+
+
+def test_status_transitions_brute_force(spark):
+    from rows import files_frame, landed, raw_frame
+    # Made-up history: key (1, 1) goes Shipped -> On Hold -> On Hold -> Cancelled, key (2, 1) stays.
+    base = (1, 1, 2.0, 1, 2.0, "1/5/2021 0:00")
+    versions = [("Shipped", 1), ("On Hold", 2), ("on hold", 3), ("Cancelled", 4)]
+    raw = None
+    for status, fid in versions:
+        part = raw_frame(spark, [(*base, status, 1, 1, 2021),
+                                 (2, 1, 1.0, 1, 1.0, "1/5/2021 0:00", "Shipped", 1, 1, 2021)], fid)
+        raw = part if raw is None else raw.unionByName(part)
+    files = files_frame(spark, [(f, landed(f)) for f in (1, 2, 3, 4)])
+    got = sorted(tuple(r) for r in cycle.status_transitions(raw, files).collect())
+    assert got == [("EM ESPERA", "CANCELADO", 1, 1), ("ENVIADO", "EM ESPERA", 1, 1)]
