@@ -20,7 +20,7 @@ from ordermart.sources import landed_text as LT
 from ordermart.sources.store import TableStore
 from ordermart.sources.tables import landed_text, landing_files, raw_lines
 
-BRONZE_TABLE = "sales_brute"
+BRONZE_TABLE = "order_lines"
 MANIFEST_TABLE = "load_manifest"
 MANIFEST_SCHEMA = "load_id string, file_id bigint, outcome string, rows bigint, reason string"
 LANDED_NAMES = [c for c, _ in LT.LANDED_COLUMNS]

@@ -28,7 +28,7 @@ CLEAN_KEYS = ("numero_pedido", "numero_linha_pedido")
 BUCKET = "_bucket"
 BUCKETS_PROPERTY = "ordermart.buckets"
 DEFAULT_BUCKETS = 16
-CLEAN_TABLE = {"pipeline": "clean_sales", "notebook": "sales_clean"}
+CLEAN_TABLE = {"pipeline": "order_lines_clean", "notebook": "order_lines_clean_notebook"}
 PROFILES = ("pipeline", "notebook")
 # Instant splitting history from newer batches in the upsert example.
 UPSERT_SPLIT = "2022-01-01 00:00:00"

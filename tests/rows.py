@@ -10,8 +10,8 @@ RAW_SCHEMA = ("ORDERNUMBER bigint, QUANTITYORDERED int, PRICEEACH double, ORDERL
 FILES_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, header string, source string"
 HEADER = "ORDERNUMBER,QUANTITYORDERED,PRICEEACH,ORDERLINENUMBER,SALES,ORDERDATE,STATUS,QTR_ID,MONTH_ID,YEAR_ID"
 
-# Twelve lines: exact repeat, amount mismatch, NULL order number, conflicting
-# versions of one key, zero and negative amounts, NULL line number and status.
+# Twelve order lines made up for the tests: exact repeat, amount mismatch, NULL order
+# number, conflicting versions of one key, zero and negative amounts, NULL line and status.
 EDGE_LINES = [
     (1, 2, 10.00, 1, 20.00, "1/5/2021 0:00", "Shipped", 1, 1, 2021),
     (1, 3, 5.50, 2, 16.50, "1/5/2021 0:00", "shipped", 4, 12, 1999),
