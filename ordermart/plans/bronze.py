@@ -98,6 +98,17 @@ def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
     return BronzeLoad(load_id, mine, report)
 
 
+def load_landing_folder(store: TableStore, path: str, files: DataFrame | None = None,
+                        skip_loaded: bool = True, report: RunReport | None = None) -> BronzeLoad:
+    """Raw load straight from CSV files under ``path`` (a folder or glob).
+
+    ``files`` is the landing listing (``file_name``, ``file_id``) naming each
+    file's id; without it ids are hashes of the file paths.
+    """
+    from ordermart.sources.csv_files import landed_lines
+    return load_landed(store, landed_lines(store.spark, path, files), skip_loaded, report)
+
+
 def seeded_store(spark: SparkSession, folder: str, label: str) -> TableStore:
     """A fresh store whose raw table starts as the given raw lines."""
     store = TableStore(spark, new_workspace(spark, label))

@@ -41,3 +41,23 @@ def test_drifting_headers_by_name(spark):
     assert rows[1].STATUS == "Shipped, partly" and rows[1].SALES == 21.0
     assert rows[2].STATUS == "On Hold" and rows[2].COUNTRY == "USA" and rows[2].SALES is None
     assert rows[2].PRICEEACH == 1.25 and rows[2].bad_columns == []
+
+
+def test_raw_load_from_folder_is_rerunnable(spark):
+    from ordermart.plans.bronze import BRONZE_TABLE, load_landing_folder
+    from ordermart.session import new_workspace
+    from ordermart.sources.store import LAYER_COMMENTS, TableStore
+    store = TableStore(spark, new_workspace(spark, "test-folder-load"))
+    store.ensure_layers()
+    comments = {}
+    for layer in LAYER_COMMENTS:
+        info = spark.sql(f"DESCRIBE NAMESPACE EXTENDED {store.namespace(layer)}").collect()
+        comments[layer] = {r[0]: r[1] for r in info}.get("Comment")
+    assert comments == LAYER_COMMENTS
+    folder = landing_folder()
+    first = load_landing_folder(store, folder)
+    assert sorted(r.outcome for r in first.manifest.collect()) == ["loaded", "loaded"]
+    again = load_landing_folder(store, folder)
+    assert sorted(r.outcome for r in again.manifest.collect()) == ["skipped", "skipped"]
+    rows = store.read("bronze", BRONZE_TABLE).collect()
+    assert sorted(r.ORDERNUMBER for r in rows) == [1, 2]
