@@ -137,15 +137,29 @@ class TableStore:
         return [f.name for f in added]
 
     def replace(self, df: DataFrame, layer: str, table: str) -> None:
-        """Replace contents and schema: write a new version, then switch to it."""
+        """Replace contents and schema: write a new version, then switch to it.
+
+        With an unchanged schema the switch is one ``SET LOCATION``; a new
+        schema re-creates the catalog entry over the new folder.
+        """
         self.ensure_layers((layer,))
         full = self.name(layer, table)
         location = self._new_location(layer, table)
         df.write.format("parquet").save(location)
         if self.exists(layer, table):
+            old = [(f.name, type_name(f.dataType)) for f in self.read(layer, table).schema.fields]
+            new = [(f.name, type_name(f.dataType)) for f in df.schema.fields]
+            if old == new and not self._partitioned(full):
+                self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(full)
+                return
             self.spark.sql(f"DROP TABLE {full}")
         self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
 
+    def _partitioned(self, full: str) -> bool:
+        cols = self.spark.catalog.listColumns(full)
+        return any(c.isPartition for c in cols)
+
     def create_partitioned(self, df: DataFrame, layer: str, table: str, column: str) -> None:
         """Create a table partitioned by ``column`` (one folder per value)."""
         self.ensure_layers((layer,))

@@ -102,3 +102,14 @@ def test_append_evolves_and_rejects_lossy(spark):
     assert store.read("bronze", "t").count() == 2
     store.replace(spark.createDataFrame([(9,)], "z bigint"), "bronze", "t")
     assert [tuple(r) for r in store.read("bronze", "t").collect()] == [(9,)]
+
+
+def test_replace_same_schema_switches_location(spark):
+    store = TableStore(spark, new_workspace(spark, "test-replace"))
+    store.replace(spark.createDataFrame([(1, "a")], "k int, v string"), "gold", "m")
+    first = store.location("gold", "m")
+    store.replace(spark.createDataFrame([(2, "b"), (3, "c")], "k int, v string"), "gold", "m")
+    assert store.location("gold", "m") != first
+    assert sorted(tuple(r) for r in store.read("gold", "m").collect()) == [(2, "b"), (3, "c")]
+    store.replace(spark.createDataFrame([(4.5,)], "x double"), "gold", "m")
+    assert [tuple(r) for r in store.read("gold", "m").collect()] == [(4.5,)]
