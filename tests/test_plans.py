@@ -25,3 +25,25 @@ def test_filter_reaches_the_scan(spark):
     folder = data_dir("sf0.001")
     text = plan_text(silver.clean_lines(spark, folder))
     assert "PushedFilters: [IsNotNull(ORDERNUMBER)" in text
+
+
+def test_dedup_limits_each_key_before_the_shuffle(spark):
+    folder = data_dir("sf0.001")
+    text = plan_text(silver.clean_lines(spark, folder))
+    limits = [line for line in text.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("row_number(), 1, Partial") for line in limits)
+    assert any(line.rstrip().endswith("row_number(), 1, Final") for line in limits)
+
+
+def test_merge_reads_only_touched_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from ordermart.plans.silver import BUCKET, CLEAN_TABLE, load_clean
+    from ordermart.session import new_workspace
+    from ordermart.sources.store import TableStore
+    from rows import files_frame, landed, raw_frame
+    store = TableStore(spark, new_workspace(spark, "test-prune"))
+    load_clean(store, raw_frame(spark), files_frame(spark, [(1, landed(1))]), buckets=8)
+    stored = store.read("silver", CLEAN_TABLE["pipeline"])
+    text = plan_text(stored.filter(F.col(BUCKET).isin([3])))
+    assert "PartitionFilters: [isnotnull(_bucket" in text and "IN (3)" in text.replace("= 3", "IN (3)")
