@@ -31,7 +31,3 @@ def line_amount(quantity: Column, price: Column, scale: int | None = 2) -> Colum
 def money_sum(c: Column, scale: int = 2) -> Column:
     """Exact sum of a double column, rounded half up; NULL when all are NULL."""
     return F.round(F.sum(exact(c)), scale).cast("double")
-
-
-def round_money(c: Column, scale: int = 2) -> Column:
-    return F.round(c, scale).cast("double")

@@ -54,15 +54,6 @@ def parse_order_date(df: DataFrame, column: str = "ORDERDATE") -> DataFrame:
     return df.withColumn(column, dates.order_date(column, data_type))
 
 
-def count_unparsed_dates(df: DataFrame, column: str = "ORDERDATE") -> DataFrame:
-    """One row: texts present before parsing that give no date, and all rows."""
-    parsed = dates.order_date(column, df.schema[column].dataType)
-    return df.agg(
-        F.count(F.when(parsed.isNull(), 1)).alias("unparsed_dates"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
 def recompute_calendar(df: DataFrame, date: str = "ORDERDATE", year: str = "YEAR_ID",
                        month: str = "MONTH_ID", quarter: str = "QTR_ID") -> DataFrame:
     """Overwrite reported year, month and quarter with those of the date."""

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import dates, money, status
-from ordermart.operators.clean import RAW_COLUMNS
 
 
 def _amount_gap(reported: Column, computed: Column) -> Column:
@@ -159,7 +158,3 @@ def file_profiles(raw: DataFrame, files: DataFrame) -> DataFrame:
     return per_file.join(files.select("file_id", "file_name", "landed_at"), "file_id").select(
         "file_id", "file_name", "landed_at", "row_count", "null_order_numbers", "bad_dates",
         "distinct_orders", "reported_total", "computed_total")
-
-
-def raw_column_names() -> list[str]:
-    return [c for c, _ in RAW_COLUMNS]

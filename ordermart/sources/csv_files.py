@@ -62,8 +62,3 @@ def landed_lines(spark: SparkSession, path: str, file_ids: DataFrame | None = No
     else:
         lines = lines.join(file_ids.select("file_name", "file_id"), "file_name")
     return lines.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def bad_records(df: DataFrame, corrupt_column: str = "_corrupt_record") -> DataFrame:
-    """Rows whose text did not fit the schema, when read with a corrupt-record column."""
-    return df.filter(F.col(corrupt_column).isNotNull())
