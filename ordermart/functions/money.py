@@ -16,15 +16,15 @@ AMOUNT_DECIMAL = "decimal(30,10)"
 
 
 def exact(c: Column) -> Column:
-    """A double as an exact decimal of its shortest form."""
-    return c.cast(AMOUNT_DECIMAL)
+    """A double as an exact decimal of its shortest form (NULL if out of range)."""
+    return c.try_cast(AMOUNT_DECIMAL)
 
 
 def line_amount(quantity: Column, price: Column, scale: int | None = 2) -> Column:
     """Units times price as a double; rounded half up to ``scale`` unless None."""
     if scale is None:
         return (quantity.cast("double") * price).cast("double")
-    product = quantity.cast("decimal(10,0)") * price.cast(PRICE_DECIMAL)
+    product = quantity.cast("decimal(10,0)") * price.try_cast(PRICE_DECIMAL)
     return F.round(product, scale).cast("double")
 
 
