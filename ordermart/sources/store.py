@@ -161,9 +161,13 @@ class TableStore:
         return any(c.isPartition for c in cols)
 
     def create_partitioned(self, df: DataFrame, layer: str, table: str, column: str) -> None:
-        """Create a table partitioned by ``column`` (one folder per value)."""
+        """Create a table partitioned by ``column`` (one folder per value).
+
+        Rows are rebalanced by ``column`` first, so each folder gets few files
+        and adaptive execution splits an oversized partition.
+        """
         self.ensure_layers((layer,))
-        (df.repartition(column).write.format("parquet").partitionBy(column)
+        (df.hint("rebalance", column).write.format("parquet").partitionBy(column)
          .option("path", self._new_location(layer, table)).saveAsTable(self.name(layer, table)))
 
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str, column: str) -> None:
@@ -175,7 +179,7 @@ class TableStore:
         """
         full = self.name(layer, table)
         order = self.read(layer, table).columns
-        (df.select(*order).repartition(column).write
+        (df.select(*order).hint("rebalance", column).write
          .option("partitionOverwriteMode", "dynamic").insertInto(full, overwrite=True))
         self.spark.catalog.refreshTable(full)
 
