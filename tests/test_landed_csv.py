@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 
+import pytest
+
 from ordermart.sources import landed_text as LT
 from ordermart.sources.store import SchemaConflict, TableStore
 from ordermart.session import new_workspace
@@ -113,3 +115,55 @@ def test_replace_same_schema_switches_location(spark):
     assert sorted(tuple(r) for r in store.read("gold", "m").collect()) == [(2, "b"), (3, "c")]
     store.replace(spark.createDataFrame([(4.5,)], "x double"), "gold", "m")
     assert [tuple(r) for r in store.read("gold", "m").collect()] == [(4.5,)]
+
+
+def _typed(text, kind):
+    import re
+    if text is None:
+        return None, False
+    if kind in ("int", "bigint"):
+        bits = 32 if kind == "int" else 64
+        if re.fullmatch(r"[+-]?\d+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
+            return int(text), False
+        return None, True
+    if kind == "double":
+        if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text):
+            return float(text), False
+        return None, True
+    return text, False
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_ingest_matches_python_csv_on_landed_text(spark, scale):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    lines = spark.read.parquet(f"{folder}/csv_text_lines.parquet")
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_id, []).append((r.line_no, r.line))
+    want = {}
+    for fid, rows in by_file.items():
+        rows.sort()
+        texts = dict(rows)
+        if 1 not in texts:
+            continue
+        header = next(csv.reader([texts[1].lstrip("﻿").rstrip("\r")]))
+        for no, text in rows:
+            body = text.rstrip("\r")
+            if no < 2 or not body.strip():
+                continue
+            fields = next(csv.reader([body]))
+            values, bad = [], []
+            for name, kind in LT.LANDED_COLUMNS:
+                raw = fields[header.index(name)] if name in header and header.index(name) < len(fields) else None
+                value, wrong = _typed(raw if raw != "" else None, kind)
+                values.append(value)
+                if wrong:
+                    bad.append(name)
+            want[(fid, no)] = (*values, bad)
+    got = {(r.file_id, r.line_no): tuple(r)[2:-1] + (r.bad_columns,)
+           for r in LT.ingest(lines).collect()}
+    assert set(got) == set(want)
+    mismatches = [k for k in want if got[k] != want[k]]
+    assert not mismatches, [(k, got[k], want[k]) for k in mismatches[:3]]
