@@ -167,3 +167,47 @@ def test_ingest_matches_python_csv_on_landed_text(spark, scale):
     assert set(got) == set(want)
     mismatches = [k for k in want if got[k] != want[k]]
     assert not mismatches, [(k, got[k], want[k]) for k in mismatches[:3]]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_inference_matches_python_on_landed_text(spark, scale):
+    import os
+    import re
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    lines = spark.read.parquet(f"{folder}/csv_text_lines.parquet")
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_id, []).append((r.line_no, r.line))
+
+    def kind(values):
+        if not values:
+            return "string"
+        ints = all(re.fullmatch(r"[+-]?\d+", v) for v in values)
+        if ints and all(-(2 ** 31) <= int(v) < 2 ** 31 for v in values):
+            return "int"
+        if ints and all(-(2 ** 63) <= int(v) < 2 ** 63 for v in values):
+            return "bigint"
+        if all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", v) for v in values):
+            return "double"
+        return "string"
+
+    want = {}
+    for fid, rows in by_file.items():
+        rows.sort()
+        texts = dict(rows)
+        header = next(csv.reader([texts[1].lstrip("﻿").rstrip("\r")]))
+        cells = [[] for _ in header]
+        for no, text in rows:
+            body = text.rstrip("\r")
+            if no < 2 or not body.strip():
+                continue
+            fields = next(csv.reader([body]))
+            for i in range(min(len(header), len(fields))):
+                if fields[i] != "":
+                    cells[i].append(fields[i])
+        for i, name in enumerate(header):
+            want[(fid, i + 1)] = (name, kind(cells[i]), len(cells[i]))
+    got = {(r.file_id, r.position): (r.column_name, r.inferred_type, r.non_null)
+           for r in LT.inferred_schemas(lines).collect()}
+    assert got == want
