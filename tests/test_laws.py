@@ -143,3 +143,15 @@ def test_status_transitions_brute_force(spark):
     files = files_frame(spark, [(f, landed(f)) for f in (1, 2, 3, 4)])
     got = sorted(tuple(r) for r in cycle.status_transitions(raw, files).collect())
     assert got == [("EM ESPERA", "CANCELADO", 1, 1), ("ENVIADO", "EM ESPERA", 1, 1)]
+
+
+def test_raw_loads_add_exactly_the_clean_files(spark):
+    folder = data_dir("sf0.01")
+    raw = spark.read.parquet(f"{folder}/order_lines_raw.parquet")
+    parsed = bronze.csv_ingest(spark, folder)
+    bad = parsed.filter(F.size("bad_columns") > 0).select("file_id").distinct()
+    good = parsed.join(bad, "file_id", "left_anti").drop("line_no", "bad_columns")
+    good = good.select(*raw.columns)
+    assert rows(bronze.bronze_load(spark, folder)) == rows(raw.unionByName(good))
+    fresh = good.join(raw.select("file_id").distinct(), "file_id", "left_anti")
+    assert rows(bronze.bronze_resume_after_stop(spark, folder)) == rows(raw.unionByName(fresh))
