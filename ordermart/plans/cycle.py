@@ -15,6 +15,7 @@ from ordermart.plans.audit import AUDIT_SCHEMA, AUDIT_TABLE, DriftError, append_
 from ordermart.plans.gold import PIPELINE_MARTS, refresh_marts
 from ordermart.plans.report import RunReport
 from ordermart.plans.silver import clean_table, load_clean, prepared
+from ordermart.session import reliable_checkpoint
 from ordermart.sources import landed_text as LT
 from ordermart.sources.tables import landed_text, landing_files, raw_lines
 
@@ -46,7 +47,7 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     raw, files = raw_lines(spark, folder), landing_files(spark, folder)
     landing = lines.filter((F.col("line_no") >= 2)
                            & ~F.regexp_replace("line", r"\r+$", "").rlike(r"^\s*$"))
-    clean = clean_table(raw, files, "pipeline")
+    clean = reliable_checkpoint(clean_table(raw, files, "pipeline"))
     parts = [
         landing.agg(F.lit("landing").alias("layer"), F.count(F.lit(1)).alias("row_count")),
         raw.agg(F.lit("raw").alias("layer"), F.count(F.lit(1)).alias("row_count")),

@@ -13,7 +13,7 @@ from ordermart.operators import marts as M
 from ordermart.plans.clean_sql import clean_sql, money_sum_sql
 from ordermart.plans.report import RunReport
 from ordermart.plans.silver import clean_lines, load_clean, read_clean
-from ordermart.session import new_workspace
+from ordermart.session import new_workspace, reliable_checkpoint
 from ordermart.sources.store import TableStore
 from ordermart.sources.tables import landing_files, raw_lines
 
@@ -189,11 +189,10 @@ def reconcile_marts(clean: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
 
 def mart_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per source; raises :class:`MartMismatch` when units disagree."""
-    clean = clean_lines(spark, folder).cache()
+    clean = reliable_checkpoint(clean_lines(spark, folder))
     marts = {name: build(clean) for name, (build, _) in PIPELINE_MARTS.items()}
-    result = reconcile_marts(clean, marts).cache()
+    result = reliable_checkpoint(reconcile_marts(clean, marts))
     units = {r.units for r in result.select("units").collect()}
-    clean.unpersist()
     if len(units) > 1:
         raise MartMismatch(f"units differ between clean table and marts: {sorted(map(str, units))}")
     return result

@@ -56,3 +56,13 @@ def scratch_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the scratch root for one run."""
     return f"{scratch_root(spark)}/ordermart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Later actions reuse the written rows instead of recomputing ``df`` or
+    holding it in executor memory, and a lost executor costs a re-read.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
