@@ -61,3 +61,31 @@ def test_incremental_merge_equals_rebuild(spark, lines, split):
     newer = raw.filter(raw.file_id >= split)
     merged = upsert(clean_table(older, files), clean_table(newer, files), list(CLEAN_KEYS))
     assert as_rows(merged) == as_rows(clean_table(raw, files))
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab1 ,"-.')), min_size=0, max_size=6)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(FIELD, min_size=10, max_size=10), min_size=1, max_size=15))
+def test_landed_text_round_trips_python_csv(spark, records):
+    import csv
+    import io
+
+    from ordermart.sources import landed_text as LT
+    names = [c for c, _ in LT.RAW_COLUMNS]
+    out = io.StringIO()
+    writer = csv.writer(out, lineterminator="\n")
+    writer.writerow(names)
+    # Empty fields read back as NULL, as landed empty fields do.
+    writer.writerows(records)
+    text_lines = out.getvalue().split("\n")[:-1]
+    rows = [(7, i + 1, t) for i, t in enumerate(text_lines)]
+    lines = spark.createDataFrame(rows, "file_id bigint, line_no int, line string")
+    got = {r.line_no: [getattr(r, f"_t_{c}") for c in names] for r in LT.texts(lines).collect()}
+    for i, t in enumerate(text_lines[1:], start=2):
+        if not t.strip():
+            assert i not in got
+            continue
+        want = [v if v != "" else None for v in next(csv.reader([t]))]
+        assert got[i] == want, (t, got[i], want)
