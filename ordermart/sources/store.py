@@ -179,8 +179,16 @@ class TableStore:
         """
         full = self.name(layer, table)
         order = self.read(layer, table).columns
-        (df.select(*order).hint("rebalance", column).write
-         .option("partitionOverwriteMode", "dynamic").insertInto(full, overwrite=True))
+        # Spark decides between replacing only the written partitions and
+        # replacing the whole table (and whether the table may be read while
+        # written) from the session setting, so it is set for this write only.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(*order).hint("rebalance", column).write.insertInto(full, overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
         self.spark.catalog.refreshTable(full)
 
     def set_property(self, layer: str, table: str, key: str, value: str) -> None:
