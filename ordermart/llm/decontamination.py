@@ -117,7 +117,7 @@ def _find_items(items: pd.DataFrame, threshold: float) -> Callable[[Iterator[pd.
     return search
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6) -> DataFrame:
     """(doc_id, item_id, coverage, matched_words, tiles) for each document and benchmark item of
     which the document holds ``threshold`` of the words or more, in runs of five words at least.
 
