@@ -62,17 +62,23 @@ def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, held
 
 
-def hash_words(raws: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the offsets at which each text's words begin."""
+def hash_words(raws: Sequence[bytes], prefixes: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the offsets at which each text's words begin.
+
+    With ``prefixes``, the hashes are rows of one for the word and one for each of its
+    beginnings of so many bytes (the whole word where it is shorter)."""
     joined = np.frombuffer(b" " + b" ".join(raws) + b" ", dtype=np.uint8)
     space = _IS_SPACE[joined]
     change = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = change[0::2], change[1::2]
     sums = np.zeros(len(joined) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[joined] * _power_table("up", len(joined))[: len(joined)], out=sums[1:])
+    if prefixes:
+        ends = np.stack([ends, *[np.minimum(starts + p, ends) for p in prefixes]], axis=1)
+        starts = starts[:, None]
     words = (sums[ends] - sums[starts]) * _power_table("down", len(joined))[starts]
     begins = 1 + np.concatenate(([0], np.cumsum([len(r) + 1 for r in raws])))
-    return mix(words + (ends - starts).astype(np.uint64)), np.searchsorted(starts, begins)
+    return mix(words + (ends - starts).astype(np.uint64)), np.searchsorted(starts.ravel(), begins)
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:
