@@ -17,23 +17,27 @@ from ordermart.sources.tables import read_table
 
 # A line ends before a character other than white space that follows a line break, a sentence
 # and a space, or a comma and a space after 40 characters of one sentence.
-LINE_END = r"(?<=\n)(?=\S)|(?<=[.!?] )(?=\S)|(?<=, )(?=\S)(?<=[^.!?\n]{40})"
-MIN_WINDOW_CHARS = 60
+LINE_END = r"(?<=[\n ])(?=\S)(?:(?<=\n)|(?<=[.!?] )|(?<=, )(?<=[^.!?\n]{40}))"
+MIN_WINDOW_BYTES = 60
 
 
 def window_hashes(docs: DataFrame) -> DataFrame:
-    """(doc_id, at, hash, again) for every window: the place of its first line, and whether the
-    same document holds it at an earlier place.  Windows of fewer than 60 characters are left
-    out, as short sentences repeat by chance."""
-    lines = docs.select("doc_id", F.split("text", LINE_END).alias("lines")).filter(F.size("lines") >= 3)
-    windows = lines.select("doc_id", F.expr(
-        "sort_array(filter(transform(sequence(0, size(lines) - 3),"
-        " i -> struct(xxhash64(rtrim(get(lines, i)), rtrim(get(lines, i + 1)), rtrim(get(lines, i + 2))) as hash, i as at,"
-        " length(get(lines, i)) + length(get(lines, i + 1)) + length(get(lines, i + 2)) as chars)),"
-        f" w -> w.chars >= {MIN_WINDOW_CHARS}))").alias("windows"))
-    return windows.select("doc_id", F.expr(
-        "inline(transform(windows, (w, i) -> struct(w.at as at, w.hash as hash,"
-        " coalesce(w.hash = get(windows, i - 1).hash, false) as again)))"))
+    """Per document: doc_id, hashes (of the windows, by the place of their first line) and
+    again_at (the places of windows that it holds at an earlier place too).  Windows of fewer than
+    60 bytes are 0 and don't count, as short sentences repeat by chance.
+
+    Each text is cut and hashed once: the hashes, eight bytes a line, are written to the shared
+    checkpoint folder.
+    """
+    lines = docs.select("doc_id", F.split(F.concat("text", F.lit("\n")), LINE_END).alias("lines"))
+    hashes = lines.select("doc_id", F.expr(
+        "if(size(lines) < 3, null, transform(sequence(0, greatest(size(lines) - 3, 0)), i ->"
+        " if(octet_length(get(lines, i)) + octet_length(get(lines, i + 1)) + octet_length(get(lines, i + 2))"
+        f" < {MIN_WINDOW_BYTES}, 0L, xxhash64(get(lines, i), get(lines, i + 1), get(lines, i + 2)))))").alias("hashes"))
+    repeats = hashes.select("doc_id", "hashes", F.expr(
+        "if(size(array_distinct(hashes)) = size(hashes), array(), transform(array(sort_array(transform(hashes, (h, i) -> struct(h as hash, i as at)))),"
+        " o -> transform(filter(o, (x, i) -> x.hash <> 0 and coalesce(x.hash = get(o, i - 1).hash, false)), x -> x.at))[0])").alias("again_at"))
+    return reliable_checkpoint(repeats.filter("hashes is not null"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -48,20 +52,24 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A window held by very many documents is reduced to its smallest doc_id before the shuffle;
     the join back is one that adaptive execution splits where a window is frequent.
     """
-    windows = window_hashes(docs.select("doc_id", "text"))
-    shared = windows.filter("not again").groupBy(F.col("hash").alias("shared_hash")).agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("holders")).filter("holders > 1")
-    later = windows.join(shared, F.col("hash") == F.col("shared_hash"), "left").filter("again or doc_id > first_id")
+    texts = window_hashes(docs.select("doc_id", "text"))
+    windows = texts.select("doc_id", F.posexplode("hashes").alias("at", "hash")).filter("hash <> 0")
+    shared = windows.groupBy(F.col("hash").alias("shared_hash")).agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
+    later = windows.join(shared, F.col("hash") == F.col("shared_hash")).filter("doc_id > first_id").select("doc_id", "at").union(
+        texts.select("doc_id", F.explode("again_at")))
     covered = reliable_checkpoint(later.groupBy("doc_id").agg(F.collect_set("at").alias("covered_at"))).select(
         F.col("doc_id").alias("covered_id"), "covered_at")
-    cut = docs.join(covered, F.col("doc_id").eqNullSafe(F.col("covered_id")), "left").withColumn(
-        "_lines", F.when(F.col("covered_at").isNotNull(), F.split("text", LINE_END)))
-    cut = cut.withColumn("_kept", F.expr(
-        "array_except(sequence(0, size(_lines) - 1), flatten(transform(covered_at, i -> array(i, i + 1, i + 2))))"))
+    # The lines are bound once by an outer transform: a filter on the result may be pushed below
+    # this projection, and must not bring a split of the text into the loop over its lines.
+    cut = docs.join(covered, F.col("doc_id").eqNullSafe(F.col("covered_id")), "left").withColumn("_cut", F.expr(
+        f"""if(covered_at is null or text is null, null, transform(array(split(text, r'{LINE_END}')), lines ->
+            transform(array(array_except(sequence(0, size(lines) - 1), flatten(transform(covered_at, i -> array(i, i + 1, i + 2))))), kept ->
+                struct(array_join(transform(kept, i -> get(lines, i)), '') as text, size(lines) - size(kept) as removed))[0])[0])"""))
     return cut.select(
-        *[F.expr("if(_kept is null, text, array_join(transform(_kept, i -> get(_lines, i)), ''))").alias("text")
-          if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).alias("n_lines_removed"))
+        *[F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.col("_cut.text")).alias("text") if c == "text" else F.col(c)
+          for c in docs.columns],
+        F.coalesce("_cut.removed", F.lit(0)).alias("n_lines_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
