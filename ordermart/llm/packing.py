@@ -7,6 +7,7 @@ groups of some ten thousand, and each group is packed by best-fit decreasing.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -23,9 +24,11 @@ from ordermart.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 16_384
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
+BETWEEN = " \x01 "
 
 _SPLITS_ONLY_IN_PYTHON = regex.compile("[\x1c-\x1f]")
+_FINAL_MARK = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
 _WHITE_SPACE = regex.compile(r"[^\p{White_Space}]+")
 
 
@@ -40,6 +43,7 @@ class WordTokens:
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
+        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids[0]
         self._forget()
 
     def _forget(self) -> None:
@@ -47,16 +51,31 @@ class WordTokens:
         self.ids = np.empty(0, dtype=np.uint32)
         self.starts = np.zeros(1, dtype=np.int64)
 
+    def _ids(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word, encoded as one text in which a control character stands between them."""
+        ids = np.array(self.tokenizer.encode_batch_fast([BETWEEN.join(words)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        cuts = np.flatnonzero(ids == self.between)
+        if len(cuts) != len(words) - 1:  # a word holds the control character itself
+            return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.split(ids, cuts)[:1] + [part[1:] for part in np.split(ids, cuts)[1:]]
+
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = [ids for k in range(0, len(words), 256) for ids in self._ids(words[k : k + 256])]
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, *found])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found])])
+
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        """Words of a text.  Where that changes no id, they are lowered and rid of a final full
+        stop or comma, which becomes a word, so that fewer different ones are met."""
+        if "\u03a3" not in text and "<|" not in text:  # the final sigma and special strings depend on case
+            text = _FINAL_MARK.sub(r" \1", text.lower())
+        return _WHITE_SPACE.findall(text) if _SPLITS_ONLY_IN_PYTHON.search(text) else text.split()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        split = [_WHITE_SPACE.findall(t) if _SPLITS_ONLY_IN_PYTHON.search(t) else t.split() for t in texts]
+        split = [self._words(t) for t in texts]
         new = list({w for words in split for w in words if w not in self.places})
         if len(self.places) + len(new) > CACHED_WORDS:
             self._forget()

@@ -21,7 +21,7 @@ from ordermart.llm.workers import send_package
 from ordermart.sources.tables import read_table
 
 TOKEN_LIMIT = 1024
-CACHED = 400_000
+CACHED = 250_000
 
 # The split pattern of byte-level BPE vocabularies of this family.
 PRE_TOKENS = regex.compile(

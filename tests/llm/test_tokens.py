@@ -19,7 +19,7 @@ def odd_texts(count: int) -> list[str]:
     """Made-up texts of letters, digits, marks, blanks, controls, wide characters and special strings."""
     draw = random.Random(5)
     parts = ["the", "The", " ", "  ", "\n", " \n", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", "'s", "'ll", "'", "don't", "123", "½",
-             "é", "é", "ß", "İ", "Σ", "日本語", "😀", "👩‍👩‍👧", "aaaaaaa", "!!!", "...", "<|endoftext|>", "<|startoftext|>", "-", "%%%", "x" * 50]
+             "é", "é", "ß", "İ", "Σ", "日本語", "😀", "👩‍👩‍👧", "aaaaaaa", "!!!", "...", "<|endoftext|>", "<|startoftext|>", "-", "%%%", "x" * 50, "end. ", "Word, ", "ÉT.", "<|ENDOFTEXT|>", "\x01", " \x01 "]
     return ["", " ", "\n", *("".join(draw.choice(parts) for _ in range(draw.randrange(1, 30))) for _ in range(count))]
 
 
