@@ -10,22 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unit prices keep up to six decimals; line amounts and sums keep ten.
-PRICE_DECIMAL = "decimal(22,6)"
+# A double has 17 significant digits at most, so prices below 1e10 keep all their decimals in the
+# first type and larger ones in the second.  Line amounts and sums keep ten decimals.
+PRICE_DECIMALS = ("decimal(27,17)", "decimal(27,7)")
 AMOUNT_DECIMAL = "decimal(30,10)"
 
 
 def exact(c: Column) -> Column:
-    """A double as an exact decimal of its shortest form (NULL if out of range)."""
-    return c.try_cast(AMOUNT_DECIMAL)
+    """A double as an exact decimal of its shortest form.
+
+    An amount of 1e20 or more, or one that is no number, fails the query: left out silently,
+    it would make a total wrong.
+    """
+    value = c.try_cast(AMOUNT_DECIMAL)
+    return F.when(c.isNotNull() & value.isNull(), F.raise_error(
+        F.concat(F.lit("amount out of range for exact sums: "), c.cast("string")))).otherwise(value)
 
 
 def line_amount(quantity: Column, price: Column, scale: int | None = 2) -> Column:
     """Units times price as a double; rounded half up to ``scale`` unless None."""
     if scale is None:
         return (quantity.cast("double") * price).cast("double")
-    product = quantity.cast("decimal(10,0)") * price.try_cast(PRICE_DECIMAL)
-    return F.round(product, scale).cast("double")
+    products = [F.round(quantity.cast("decimal(10,0)") * price.try_cast(t), scale).cast("double") for t in PRICE_DECIMALS]
+    return F.coalesce(*products, quantity.cast("double") * price)
 
 
 def money_sum(c: Column, scale: int = 2) -> Column:

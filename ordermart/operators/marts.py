@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.logs import EDGE_SPACE
-from ordermart.functions.money import money_sum
+from ordermart.functions.money import exact, money_sum
 
 REVENUE = "vendas_calculado"
 UNITS = "quantidade_pedida"
@@ -119,7 +119,7 @@ def status_revenue_by_year(clean: DataFrame) -> DataFrame:
     Conditional sums in one aggregate replace a pivot, so the plan needs no
     extra pass to find the distinct labels.
     """
-    amount = F.col(REVENUE).cast("decimal(30,10)")
+    amount = exact(F.col(REVENUE))
     status = F.col("status_pedido")
     known = status.isin(*PIVOT_LABELS.values())
 

@@ -24,8 +24,7 @@ BRONZE_TABLE = "order_lines"
 MANIFEST_TABLE = "load_manifest"
 MANIFEST_SCHEMA = "load_id string, file_id bigint, outcome string, rows bigint, reason string"
 LANDED_NAMES = [c for c, _ in LT.LANDED_COLUMNS]
-# Error lines logged per drift report; the report itself lists every difference.
-LOGGED_DRIFTS = 1000
+DRIFT_LOG = "schema_drift_errors"
 
 
 @dataclass
@@ -206,12 +205,21 @@ def raw_stored_schema(raw: DataFrame):
     return StructType([f for f in raw.schema.fields if f.name != "file_id"])
 
 
+def log_drifting_files(report: DataFrame, store: TableStore) -> None:
+    """Append one error line per drifting file to the log table, whatever their number."""
+    lines = report.select("file_id").distinct().select(
+        F.current_timestamp().alias("logged_at"), F.lit("ERROR").alias("level"),
+        F.concat(F.lit("schema drift in landed file "), F.col("file_id").cast("string")).alias("message"))
+    store.append(lines, "logs", DRIFT_LOG)
+    log.error("drifting files are listed in %s", store.name("logs", DRIFT_LOG))
+
+
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Columns added, missing or retyped per landed file against the raw table."""
+    """Columns added, missing or retyped per landed file against the raw table; every drifting
+    file gets an error line in the log table."""
     inferred = csv_schema_inference(spark, folder)
     report = drift_against(raw_stored_schema(raw_lines(spark, folder)), inferred)
-    for r in report.select("file_id").distinct().limit(LOGGED_DRIFTS).collect():
-        log.error("schema drift in landed file %s", r.file_id)
+    log_drifting_files(report, TableStore(spark, new_workspace(spark, "drift")))
     return report
 
 

@@ -93,9 +93,9 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
     report drift and still merge; the notebook rules append a 'schema
     changed' audit row and raise.  A merge stages the cleaned rows once,
     reads only the buckets they touch, and overwrites just those buckets,
-    so its cost follows the batch, not the table.  A merge is idempotent:
-    rerunning it after a failure during the final commit repairs any
-    bucket left behind.  The notebook rules also append a 'data updated'
+    so its cost follows the batch, not the table.  A merge is idempotent,
+    but a stop during its final commit can lose rows of the bucket being
+    replaced; the table must then be rebuilt from the raw table.  The notebook rules also append a 'data updated'
     audit row after a merge and compute statistics.
     """
     from ordermart.plans.audit import DriftError, append_audit_event

@@ -26,7 +26,7 @@ LAYER_COMMENTS = {
     "logs": "audit trail of table loads",
 }
 
-# Lossless widenings accepted on append and not reported as drift: incoming -> stored.
+# Lossless widenings not reported as drift: incoming -> stored.
 LOSSLESS = {
     ("int", "bigint"), ("int", "double"), ("bigint", "double"),
     ("smallint", "int"), ("smallint", "bigint"), ("tinyint", "int"), ("float", "double"),
@@ -45,6 +45,12 @@ def widens(incoming: str, stored: str) -> bool:
     return incoming == stored or (incoming, stored) in LOSSLESS
 
 
+def storable(incoming: str, stored: str) -> bool:
+    """Whether an append takes a column: its type is the stored one, or it holds integers that a
+    stored double represents exactly."""
+    return incoming == stored or (stored == "double" and incoming in ("tinyint", "smallint", "int"))
+
+
 class TableStore:
     """Tables of one deployment: ``<prefix>_<layer>.<table>`` under ``root``.
 
@@ -110,7 +116,7 @@ class TableStore:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
                 continue
             new_t, old_t = type_name(incoming[f.name].dataType), type_name(f.dataType)
-            if not widens(new_t, old_t):
+            if not storable(new_t, old_t):
                 conflicts.append(f"{f.name}: {new_t} cannot be stored as {old_t}")
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         if conflicts:
@@ -175,6 +181,7 @@ class TableStore:
 
         New files are written to a staging folder and moved into place at
         job commit, so a failure before the commit leaves the table as it was.
+        The commit itself replaces one partition after the other.
         ``df`` may read the partitions it replaces.
         """
         full = self.name(layer, table)

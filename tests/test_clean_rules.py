@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from ordermart.operators import clean as C
 from ordermart.operators import marts as M
 from ordermart.plans.silver import clean_table
@@ -84,6 +86,19 @@ def test_line_amount_rounds_half_up_on_decimal_form(spark):
     assert abs(raw[0] - 1.005) < 1e-12 and raw[4] is None
 
 
+def test_line_amount_keeps_every_digit_of_a_price(spark):
+    df = spark.createDataFrame([(1, 1.0049995), (1_000_000, 0.0000004), (1, 1e17), (2, 1e25)], "QUANTITYORDERED int, PRICEEACH double")
+    assert [r.SALES_CALCULADO for r in C.add_line_amount(df).collect()] == [1.0, 0.4, 1e17, 2e25]
+
+
+def test_sums_reject_amounts_out_of_range(spark):
+    df = spark.createDataFrame([(2020, "ENVIADO", 1e21, 1), (2020, "ENVIADO", 1.0, 1)],
+                               "ano int, status_pedido string, vendas_calculado double, quantidade_pedida int")
+    for mart in (M.sales_by_year, M.status_revenue_by_year):
+        with pytest.raises(Exception, match="out of range"):
+            mart(df).collect()
+
+
 def test_rename_keeps_positions_and_extras(spark):
     df = raw_frame(spark).withColumn("SALES_CALCULADO", F.lit(1.0))
     renamed = C.rename_columns(df)

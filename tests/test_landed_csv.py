@@ -6,6 +6,7 @@ import csv
 
 import pytest
 
+from ordermart.plans import bronze
 from ordermart.sources import landed_text as LT
 from ordermart.sources.store import SchemaConflict, TableStore
 from ordermart.session import new_workspace
@@ -211,3 +212,29 @@ def test_inference_matches_python_on_landed_text(spark, scale):
     got = {(r.file_id, r.position): (r.column_name, r.inferred_type, r.non_null)
            for r in LT.inferred_schemas(lines).collect()}
     assert got == want
+
+
+def test_columns_without_a_name_keep_their_place(spark):
+    lines = spark.createDataFrame([(1, 1, "ORDERNUMBER,,PRICEEACH"), (1, 2, "7,99,1.5"), (2, 1, 'ORDERNUMBER,"a,b",'), (2, 2, "8,x,5")],
+                                  "file_id bigint, line_no int, line string")
+    assert [(r.ORDERNUMBER, r.PRICEEACH) for r in LT.ingest(lines).orderBy("file_id").collect()] == [(7, 1.5), (8, None)]
+    found = LT.inferred_schemas(lines).orderBy("file_id", "position").collect()
+    assert [(r.position, r.column_name, r.inferred_type) for r in found] == [
+        (1, "ORDERNUMBER", "int"), (2, "", "int"), (3, "PRICEEACH", "double"),
+        (1, "ORDERNUMBER", "int"), (2, "a,b", "string"), (3, "", "int")]
+
+
+def test_appends_take_only_exact_types(spark):
+    store = TableStore(spark, new_workspace(spark, "types"))
+    store.create(spark.createDataFrame([(1, 1.5)], "a bigint, b double"), "bronze", "t")
+    store.append(spark.createDataFrame([(2, 3)], "a bigint, b int"), "bronze", "t")
+    for schema in ("a int, b double", "a bigint, b bigint"):
+        with pytest.raises(SchemaConflict):
+            store.append(spark.createDataFrame([(3, 4 if "b bigint" in schema else 4.0)], schema), "bronze", "t")
+    assert store.read("bronze", "t").count() == 2
+
+
+def test_every_drifting_file_is_logged(spark):
+    store = TableStore(spark, new_workspace(spark, "drift"))
+    bronze.log_drifting_files(spark.range(2500).withColumnRenamed("id", "file_id"), store)
+    assert store.read("logs", bronze.DRIFT_LOG).select("message").distinct().count() == 2500
