@@ -24,7 +24,7 @@ from ordermart.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 16_384
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 BETWEEN = " \x01 "
 
 _SPLITS_ONLY_IN_PYTHON = regex.compile("[\x1c-\x1f]")
@@ -51,19 +51,22 @@ class WordTokens:
         self.ids = np.empty(0, dtype=np.uint32)
         self.starts = np.zeros(1, dtype=np.int64)
 
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word, encoded as one text in which a control character stands between them."""
+    def _ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and how many each has.  The words are encoded as one text in which a
+        control character stands between them."""
         ids = np.array(self.tokenizer.encode_batch_fast([BETWEEN.join(words)], add_special_tokens=False)[0].ids, dtype=np.uint32)
         cuts = np.flatnonzero(ids == self.between)
-        if len(cuts) != len(words) - 1:  # a word holds the control character itself
-            return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.split(ids, cuts)[:1] + [part[1:] for part in np.split(ids, cuts)[1:]]
+        if len(cuts) == len(words) - 1:
+            return np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
+        # A word holds the control character itself.
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found])
 
     def _learn(self, words: list[str]) -> None:
-        found = [ids for k in range(0, len(words), 256) for ids in self._ids(words[k : k + 256])]
+        found = [self._ids(words[k : k + 512]) for k in range(0, len(words), 512)]
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.ids = np.concatenate([self.ids, *found])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found])])
+        self.ids = np.concatenate([self.ids, *[ids for ids, _ in found]])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([sizes for _, sizes in found]))])
 
     @staticmethod
     def _words(text: str) -> list[str]:
