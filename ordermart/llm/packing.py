@@ -27,8 +27,9 @@ GROUP_PIECES = 16_384
 CACHED_WORDS = 500_000
 BETWEEN = " \x01 "
 
-_SPLITS_ONLY_IN_PYTHON = regex.compile("[\x1c-\x1f]")
-_FINAL_MARK = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
+# Control characters at which str.split divides a text, but the tokenizer does not.
+_SPLITS_ONLY_IN_PYTHON = ("\x1c", "\x1d", "\x1e", "\x1f")
+_FINAL_MARK = re.compile(r"([.,])(?<=[a-z][.,])(?=[ \n])")
 _WHITE_SPACE = regex.compile(r"[^\p{White_Space}]+")
 
 
@@ -74,7 +75,7 @@ class WordTokens:
         stop or comma, which becomes a word, so that fewer different ones are met."""
         if "\u03a3" not in text and "<|" not in text:  # the final sigma and special strings depend on case
             text = _FINAL_MARK.sub(r" \1", text.lower())
-        return _WHITE_SPACE.findall(text) if _SPLITS_ONLY_IN_PYTHON.search(text) else text.split()
+        return _WHITE_SPACE.findall(text) if any(c in text for c in _SPLITS_ONLY_IN_PYTHON) else text.split()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
