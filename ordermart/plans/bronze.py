@@ -2,7 +2,7 @@
 
 All landed files of a run are parsed in one distributed pass.  Files with
 any value that does not fit its column type are rejected whole; the others
-are appended in a single write job, so each file lands completely or not at
+are added to the raw table as one load, which readers see whole or not at
 all.  A load manifest records every file's outcome and row count.
 """
 
@@ -54,27 +54,48 @@ def rejection_reason() -> "F.Column":
                     F.col("bad_lines").cast("string"), F.lit(" lines)"))
 
 
+def loaded_files(store: TableStore) -> DataFrame:
+    """Ids of the files whose rows the raw table holds.
+
+    They come from the manifest of every load that took effect; only loads without one (a table
+    filled by other means) are scanned.
+    """
+    loads = store.loads("bronze", BRONZE_TABLE)
+    listed = []
+    if store.exists("bronze", MANIFEST_TABLE):
+        manifest = store.read("bronze", MANIFEST_TABLE)
+        listed = [r[0] for r in manifest.select("load_id").distinct().collect()]
+    unlisted = sorted(set(loads) - set(listed))
+    found = store.read_loads("bronze", BRONZE_TABLE, unlisted).select("file_id")
+    if listed:
+        found = found.union(manifest.filter((F.col("outcome") == "loaded") & F.col("load_id").isin(loads))
+                            .select("file_id"))
+    return found.distinct()
+
+
 def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
                 report: RunReport | None = None) -> BronzeLoad:
     """Append every acceptable landed file to the raw table.
 
-    With ``skip_loaded`` a file whose id already has rows in the raw table
-    is skipped, which makes the load safe to rerun after an interruption.
-    The manifest (each file loaded, rejected with its first conflict, or
-    skipped) is written first, from the raw table as it was before this
-    load; the files it lists as loaded are then appended in one write job.
+    Header columns that the raw table lacks are added to it as text.  With
+    ``skip_loaded`` a file whose id the raw table already holds is skipped,
+    which makes the load safe to rerun after an interruption.  The manifest
+    (each file loaded, rejected with its first conflict, or skipped) is
+    written first, but it counts only once the load it names has taken effect.
     """
     report = report or RunReport("bronze")
     load_id = uuid.uuid4().hex
-    parsed = LT.ingest(lines).persist()
-    outcomes = file_outcomes(parsed)
+    stored = store.read("bronze", BRONZE_TABLE).columns if store.exists("bronze", BRONZE_TABLE) else []
+    further = LT.further_columns(lines, stored)
+    with report.stage("parse landed text"):
+        parsed = store.stage(LT.ingest(lines, further), "landed")
+    files = lines.filter(F.col("line_no") == 1).select("file_id").distinct()  # also those with only a header
+    outcomes = files.join(file_outcomes(parsed), "file_id", "left").fillna(0, ["lines", "bad_lines"])
     none = F.lit(None).cast("string")
     outcome = F.when(F.col("bad_lines") > 0, "rejected").otherwise("loaded")
     reason = F.when(F.col("bad_lines") > 0, rejection_reason()).otherwise(none)
-    if skip_loaded and store.exists("bronze", BRONZE_TABLE):
-        present = (store.read("bronze", BRONZE_TABLE).select("file_id").distinct()
-                   .withColumn("_present", F.lit(True)))
-        outcomes = outcomes.join(present, "file_id", "left")
+    if skip_loaded and stored:
+        outcomes = outcomes.join(loaded_files(store).withColumn("_present", F.lit(True)), "file_id", "left")
         skip = (F.col("bad_lines") == 0) & F.col("_present").isNotNull()
         outcome = F.when(skip, "skipped").otherwise(outcome)
         reason = F.when(skip, F.lit("already in the raw table")).otherwise(reason)
@@ -86,13 +107,12 @@ def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
         store.append(manifest, "bronze", MANIFEST_TABLE)
     mine = store.read("bronze", MANIFEST_TABLE).filter(F.col("load_id") == load_id)
     accepted = mine.filter(F.col("outcome") == "loaded").select("file_id")
-    rows = parsed.join(accepted, "file_id", "left_semi").select(*LANDED_NAMES, "file_id")
+    rows = parsed.join(accepted, "file_id", "left_semi").select(*LANDED_NAMES, "file_id", *further.values())
     with report.stage("append raw rows"):
-        added = store.append(report.watch("rows appended", rows), "bronze", BRONZE_TABLE)
+        added = store.append(report.watch("rows appended", rows), "bronze", BRONZE_TABLE, load=load_id)
     report.collect_watched()
     if added:
         log.info("raw table gained columns %s", added)
-    parsed.unpersist()
     report.finish()
     return BronzeLoad(load_id, mine, report)
 

@@ -15,8 +15,9 @@ from ordermart.plans.audit import AUDIT_SCHEMA, AUDIT_TABLE, DriftError, append_
 from ordermart.plans.gold import PIPELINE_MARTS, refresh_marts
 from ordermart.plans.report import RunReport
 from ordermart.plans.silver import clean_table, load_clean, prepared
-from ordermart.session import reliable_checkpoint
+from ordermart.session import new_workspace, reliable_checkpoint
 from ordermart.sources import landed_text as LT
+from ordermart.sources.store import TableStore
 from ordermart.sources.tables import landed_text, landing_files, raw_lines
 
 
@@ -32,8 +33,7 @@ def full_refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
     run2 = RunReport("cycle run 2")
     loaded = B.load_landed(store, landed_text(spark, folder), skip_loaded=True,
                            report=run2)
-    bronze = store.read("bronze", B.BRONZE_TABLE)
-    new_rows = bronze.join(loaded.loaded_files(), "file_id", "left_semi").select(*bronze.columns)
+    new_rows = store.read_loads("bronze", B.BRONZE_TABLE, [loaded.load_id])
     load_clean(store, new_rows, files, "pipeline", run2)
     refresh_marts(store, "pipeline", run2)
     run1.save(store)
@@ -41,6 +41,19 @@ def full_refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("gold", "sales_by_year").orderBy(F.col("ano").desc_nulls_last())
 
 
+def refresh_from_folder(store: TableStore, path: str, files: DataFrame) -> None:
+    """Take the CSV files under ``path`` through raw load, clean merge and marts.
+
+    ``files`` lists them: file_name (its path), file_id and landed_at.  Columns that never arrived
+    before are carried into the raw and the clean table.  Files loaded earlier are skipped.
+    """
+    report = RunReport("folder refresh")
+    loaded = B.load_landing_folder(store, path, files, report=report)
+    load_clean(store, store.read_loads("bronze", B.BRONZE_TABLE, [loaded.load_id]), files, "pipeline", report)
+    refresh_marts(store, "pipeline", report)
+    report.save(store)
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each layer reads or writes: landing lines, raw, clean (both rule sets), marts."""
     lines = landed_text(spark, folder)
@@ -82,6 +95,28 @@ def key_versions(raw: DataFrame, files: DataFrame) -> DataFrame:
     return versions.withColumn("_prev", F.lag("row").over(w))
 
 
+def line_history(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Every version of each order line, numbered from 1, with the time it was valid.
+
+    A file's row opens a version if it differs from the key's current one.  ``valid_to`` is NULL
+    for the current version.
+    """
+    keys = ["numero_pedido", "numero_linha_pedido"]
+    order = Window.partitionBy(*keys).orderBy(F.col(LANDED_AT).asc_nulls_first(), "file_id")
+    opened = key_versions(raw, files).filter(~F.col("_prev").eqNullSafe(F.col("row")))
+    others = [c for c in opened.schema["row"].dataType.names if c not in keys]
+    return opened.select(
+        *keys, F.row_number().over(order).alias("version"), F.col(LANDED_AT).alias("valid_from"),
+        F.lead(LANDED_AT).over(order).alias("valid_to"), *[F.col("row")[c].alias(c) for c in others])
+
+
+def silver_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of all order lines as a table and return it."""
+    store = TableStore(spark, new_workspace(spark, "history"))
+    store.create(line_history(raw_lines(spark, folder), landing_files(spark, folder)), "silver", "order_lines_history")
+    return store.read("silver", "order_lines_history")
+
+
 def status_transitions(raw: DataFrame, files: DataFrame) -> DataFrame:
     """How resent versions change an order line's stored status: per (from, to)
     status pair, the number of changes and of distinct keys changed."""

@@ -92,11 +92,11 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
     (order, line).  Later loads compare schemas first: the pipeline rules
     report drift and still merge; the notebook rules append a 'schema
     changed' audit row and raise.  A merge stages the cleaned rows once,
-    reads only the buckets they touch, and overwrites just those buckets,
-    so its cost follows the batch, not the table.  A merge is idempotent,
-    but a stop during its final commit can lose rows of the bucket being
-    replaced; the table must then be rebuilt from the raw table.  The notebook rules also append a 'data updated'
-    audit row after a merge and compute statistics.
+    reads and rewrites only the buckets they touch, and takes effect as a
+    whole: a load that stops leaves the table as it was and can be run
+    again.  Columns new to the clean table are added to it.  The notebook
+    rules also append a 'data updated' audit row after a merge and compute
+    statistics.
     """
     from ordermart.plans.audit import DriftError, append_audit_event
 
@@ -107,8 +107,8 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
     keys = list(CLEAN_KEYS)
     if not store.exists("silver", table):
         with report.stage("create clean table"):
-            store.create_partitioned(with_bucket(cleaned, buckets), "silver", table, BUCKET)
-            store.set_property("silver", table, BUCKETS_PROPERTY, str(buckets))
+            store.create_partitioned(with_bucket(cleaned, buckets), "silver", table, BUCKET,
+                                     {BUCKETS_PROPERTY: str(buckets)})
         report.collect_watched()
     else:
         stored = store.read("silver", table)
@@ -134,7 +134,7 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
                 require_unique(cleaned, keys)
             target = stored.filter(F.col(BUCKET).isin(touched))
             merged = upsert(target, cleaned, keys, null_safe=True)
-            store.overwrite_partitions(merged, "silver", table, BUCKET)
+            store.merge_partitions(merged, "silver", table, BUCKET)
         if audit:
             append_audit_event(store, store.name("silver", table), "data updated",
                                "rows merged into the clean table")

@@ -6,18 +6,19 @@ names against the schema), with an explicit schema so no inference pass
 runs, or with ``infer=True`` as an exploratory read would.
 
 ``landed_lines`` serves folders whose headers drift (added, missing or
-reordered columns): each file is read whole and split into numbered lines,
-giving the ``(file_id, line_no, line)`` layout that
-:mod:`ordermart.sources.landed_text` parses with each file's own header.
-A landed file must then fit in one task's memory.
+reordered columns): it numbers every file's lines, giving the
+``(file_id, line_no, line)`` layout that :mod:`ordermart.sources.landed_text`
+parses with each file's own header.  Large files are read in several splits.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ordermart.operators.clean import OPTIONAL_RAW_COLUMNS, RAW_COLUMNS
+from ordermart.session import reliable_checkpoint
 
 # The ten base columns of a landed file; files that also carry COUNTRY are read
 # with RAW_SCHEMA_WITH_COUNTRY.
@@ -53,12 +54,18 @@ def landed_lines(spark: SparkSession, path: str, file_ids: DataFrame | None = No
     ``file_ids`` maps ``file_name`` (the file's path) to ``file_id``; without
     it the id is a 64-bit hash of the path.
     """
-    whole = (spark.read.text(path, wholetext=True)
-             .select(F.input_file_name().alias("file_name"), "value"))
-    lines = whole.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+    read = reliable_checkpoint(spark.read.text(path, lineSep="\n").select(
+        F.input_file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
+    # The lines of one split have consecutive places, and the splits of a file follow by their start.
+    splits = read.groupBy("file_name", "start").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    lines = read.join(splits, ["file_name", "start"]).select(
+        "file_name", (F.col("before") + F.col("place") - F.col("first") + 1).cast("int").alias("line_no"), "line")
     if file_ids is None:
         ident = F.xxhash64("file_name")
         lines = lines.withColumn("file_id", ident)
     else:
         lines = lines.join(file_ids.select("file_name", "file_id"), "file_name")
-    return lines.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return lines.select("file_id", "line_no", "line")

@@ -1,19 +1,22 @@
 """Layered table store on the session catalog with Parquet files.
 
 Layers (bronze, silver, gold, logs) are catalog namespaces under one root
-folder.  Tables are external Parquet tables, so every write goes through
-Spark's file commit protocol:
-
-* ``append`` adds columns new to the table (older rows read NULL), widens
-  an incoming column losslessly to the stored type, and rejects any other
-  type change before writing anything.
-* ``replace`` writes the new contents to a fresh folder and only then points
-  the table at it, so a failed write leaves the previous version readable.
+folder.  Every write first puts its files in a new folder that no table knows,
+and then takes effect by one catalog statement.  A write that stops before it
+changes nothing, and running it again gives the full result:
+
+* ``append`` keeps each load as a partition of its own and adds it as a whole.
+  Columns new to the table are added (older rows read NULL); a type change
+  that could lose values is rejected before anything is written.
+* ``merge_partitions`` makes a new version of a table from its untouched
+  partitions and the rewritten ones; the table is a view that then moves to it.
+* ``replace`` writes the new contents to a fresh folder and points the table at it.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,11 @@ LAYER_COMMENTS = {
     "logs": "audit trail of table loads",
 }
 
+# Partition column that names the load a row came with; reads leave it out.
+LOAD = "_load"
+# Property of a merged table's view: the table that holds its current version.
+VERSION_PROPERTY = "ordermart.version"
+
 # Lossless widenings not reported as drift: incoming -> stored.
 LOSSLESS = {
     ("int", "bigint"), ("int", "double"), ("bigint", "double"),
@@ -41,6 +49,14 @@ def type_name(t: DataType) -> str:
     return t.simpleString()
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column_list(fields) -> str:
+    return ", ".join(f"{quoted(f.name)} {type_name(f.dataType)}" for f in fields)
+
+
 def widens(incoming: str, stored: str) -> bool:
     return incoming == stored or (incoming, stored) in LOSSLESS
 
@@ -86,7 +102,16 @@ class TableStore:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.table(self.name(layer, table))
+        return self.spark.read.table(self.name(layer, table)).drop(LOAD)
+
+    def loads(self, layer: str, table: str) -> list[str]:
+        """Ids of the loads that a table made by ``create`` or ``append`` holds."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()
+        return [r[0].split("=", 1)[1] for r in rows]
+
+    def read_loads(self, layer: str, table: str, loads: list[str]) -> DataFrame:
+        """Only the rows of the given loads; the others are not scanned."""
+        return self.spark.read.table(self.name(layer, table)).filter(F.col(LOAD).isin(loads)).drop(LOAD)
 
     def location(self, layer: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
@@ -97,11 +122,24 @@ class TableStore:
 
     # Writes.
 
-    def create(self, df: DataFrame, layer: str, table: str) -> None:
-        """Create a table holding ``df``; fails if it exists."""
+    def create(self, df: DataFrame, layer: str, table: str, load: str | None = None) -> None:
+        """Create a table holding ``df`` as its first load; fails if it exists."""
         self.ensure_layers((layer,))
-        (df.write.format("parquet").option("path", self._new_location(layer, table))
-         .saveAsTable(self.name(layer, table)))
+        load = load or uuid.uuid4().hex
+        written = self._write_load(df, layer, table, load)
+        self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({column_list(df.schema)}, {LOAD} STRING) "
+                       f"USING parquet PARTITIONED BY ({LOAD}) LOCATION '{self._new_location(layer, table)}'")
+        self._add_load(layer, table, load, written)
+
+    def _write_load(self, df: DataFrame, layer: str, table: str, load: str) -> str:
+        location = f"{self.root}/{layer}/{table}/load-{load}"
+        df.write.parquet(location)
+        return location
+
+    def _add_load(self, layer: str, table: str, load: str, location: str) -> None:
+        full = self.name(layer, table)
+        self.spark.sql(f"ALTER TABLE {full} ADD PARTITION ({LOAD} = '{load}') LOCATION '{location}'")
+        self.spark.catalog.refreshTable(full)
 
     def align(self, df: DataFrame, stored: StructType) -> tuple[DataFrame, list]:
         """Match ``df`` to a stored schema for appending.
@@ -118,28 +156,31 @@ class TableStore:
             new_t, old_t = type_name(incoming[f.name].dataType), type_name(f.dataType)
             if not storable(new_t, old_t):
                 conflicts.append(f"{f.name}: {new_t} cannot be stored as {old_t}")
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            cols.append(F.col(quoted(f.name)).cast(f.dataType).alias(f.name))
         if conflicts:
             raise SchemaConflict("; ".join(conflicts))
         stored_names = set(stored.fieldNames())
         added = [f for f in df.schema.fields if f.name not in stored_names]
-        cols.extend(F.col(f.name) for f in added)
+        cols.extend(F.col(quoted(f.name)) for f in added)
         return df.select(*cols), added
 
-    def append(self, df: DataFrame, layer: str, table: str, evolve: bool = True) -> list[str]:
-        """Append rows, creating the table if needed; returns names of added columns."""
+    def append(self, df: DataFrame, layer: str, table: str, evolve: bool = True,
+               load: str | None = None) -> list[str]:
+        """Append rows as one load, creating the table if needed; returns names of added columns.
+
+        Readers see all rows of the load or none.
+        """
         if not self.exists(layer, table):
-            self.create(df, layer, table)
+            self.create(df, layer, table, load)
             return []
-        full = self.name(layer, table)
         aligned, added = self.align(df, self.read(layer, table).schema)
         if added and not evolve:
             raise SchemaConflict(f"new columns {[f.name for f in added]} and evolve=False")
+        load = load or uuid.uuid4().hex
+        written = self._write_load(aligned, layer, table, load)
         if added:
-            spec = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            self.spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({spec})")
-        aligned.write.insertInto(full)
-        self.spark.catalog.refreshTable(full)
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} ADD COLUMNS ({column_list(added)})")
+        self._add_load(layer, table, load, written)
         return [f.name for f in added]
 
     def replace(self, df: DataFrame, layer: str, table: str) -> None:
@@ -166,46 +207,61 @@ class TableStore:
         cols = self.spark.catalog.listColumns(full)
         return any(c.isPartition for c in cols)
 
-    def create_partitioned(self, df: DataFrame, layer: str, table: str, column: str) -> None:
-        """Create a table partitioned by ``column`` (one folder per value).
-
-        Rows are rebalanced by ``column`` first, so each folder gets few files
-        and adaptive execution splits an oversized partition.
-        """
+    def create_partitioned(self, df: DataFrame, layer: str, table: str, column: str,
+                           properties: dict[str, str] | None = None) -> None:
+        """Create a table for merges, partitioned by the integer ``column``."""
         self.ensure_layers((layer,))
-        (df.hint("rebalance", column).write.format("parquet").partitionBy(column)
-         .option("path", self._new_location(layer, table)).saveAsTable(self.name(layer, table)))
+        self._publish(df.schema, layer, table, column, self._write_partitions(df, layer, table, column),
+                      properties or {})
 
-    def overwrite_partitions(self, df: DataFrame, layer: str, table: str, column: str) -> None:
-        """Replace exactly the partitions present in ``df``; others stay as they are.
+    def merge_partitions(self, df: DataFrame, layer: str, table: str, column: str) -> None:
+        """Replace exactly the partitions present in ``df``, all at once; others stay as they are.
 
-        New files are written to a staging folder and moved into place at
-        job commit, so a failure before the commit leaves the table as it was.
-        The commit itself replaces one partition after the other.
-        ``df`` may read the partitions it replaces.
+        ``df`` may read the partitions it replaces, and its new columns are added to the table.
+        Stored columns keep their types.  Frames read before the merge still show the old version.
         """
-        full = self.name(layer, table)
-        order = self.read(layer, table).columns
-        # Spark decides between replacing only the written partitions and
-        # replacing the whole table (and whether the table may be read while
-        # written) from the session setting, so it is set for this write only.
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            df.select(*order).hint("rebalance", column).write.insertInto(full, overwrite=True)
-        finally:
-            self.spark.conf.set(key, previous)
-        self.spark.catalog.refreshTable(full)
+        stored = {f.name: f.dataType for f in self.read(layer, table).schema.fields}
+        df = df.select(*[F.col(quoted(c)).cast(stored[c]).alias(c) if c in stored else F.col(quoted(c))
+                         for c in df.columns])
+        kept = self.partition_folders(layer, table, column)
+        written = self._write_partitions(df, layer, table, column)
+        self._publish(df.schema, layer, table, column, kept | written, self._properties(layer, table))
+
+    def partition_folders(self, layer: str, table: str, column: str) -> dict[int, str]:
+        """The folder of each partition of a table for merges."""
+        return self._folders(self.spark.read.table(self._properties(layer, table)[VERSION_PROPERTY]), column)
+
+    def _folders(self, df: DataFrame, column: str) -> dict[int, str]:
+        folders = {unquote(f).rsplit("/", 1)[0] for f in df.inputFiles()}
+        return {int(f.rsplit(f"/{column}=", 1)[1]): f for f in folders if f"/{column}=" in f}
+
+    def _write_partitions(self, df: DataFrame, layer: str, table: str, column: str) -> dict[int, str]:
+        """Write one folder per value of ``column``.  Rows are rebalanced by it first, so each
+        folder gets few files and adaptive execution splits an oversized one."""
+        location = self._new_location(layer, table)
+        df.hint("rebalance", column).write.partitionBy(column).parquet(location)
+        return self._folders(self.spark.read.schema(df.schema).parquet(location), column)
 
-    def set_property(self, layer: str, table: str, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+    def _publish(self, schema: StructType, layer: str, table: str, column: str, folders: dict[int, str],
+                 properties: dict[str, str]) -> None:
+        """Make a table over partition folders and move the view ``table`` to it."""
+        full = self.name(layer, table)
+        version = f"{full}_v{uuid.uuid4().hex[:12]}"
+        fields = [f for f in schema.fields if f.name != column]
+        self.spark.sql(f"CREATE TABLE {version} ({column_list(fields)}, {column} INT) USING parquet "
+                       f"PARTITIONED BY ({column}) LOCATION '{self._new_location(layer, table)}'")
+        if folders:
+            parts = " ".join(f"PARTITION ({column} = {v}) LOCATION '{f}'" for v, f in sorted(folders.items()))
+            self.spark.sql(f"ALTER TABLE {version} ADD {parts}")
+        listed = ", ".join(f"'{k}' = '{v}'" for k, v in {**properties, VERSION_PROPERTY: version}.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {full} TBLPROPERTIES ({listed}) AS SELECT * FROM {version}")
+
+    def _properties(self, layer: str, table: str) -> dict[str, str]:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()
+        return {r.key: r.value for r in rows if r.key.startswith("ordermart.")}
 
     def get_property(self, layer: str, table: str, key: str) -> str | None:
-        for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect():
-            if r.key == key:
-                return r.value
-        return None
+        return self._properties(layer, table).get(key)
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` once under the store's staging folder and read it back.
@@ -220,7 +276,7 @@ class TableStore:
 
     def analyze(self, layer: str, table: str) -> dict:
         """Compute and store table statistics; return row count and size in bytes."""
-        full = self.name(layer, table)
+        full = self.get_property(layer, table, VERSION_PROPERTY) or self.name(layer, table)
         self.spark.sql(f"ANALYZE TABLE {full} COMPUTE STATISTICS")
         stats = None
         for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect():

@@ -61,3 +61,18 @@ def test_raw_load_from_folder_is_rerunnable(spark):
     assert sorted(r.outcome for r in again.manifest.collect()) == ["skipped", "skipped"]
     rows = store.read("bronze", BRONZE_TABLE).collect()
     assert sorted(r.ORDERNUMBER for r in rows) == [1, 2]
+
+
+def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
+    texts = {name: [f"{name}{n}" + "x" * (n % 40) for n in range(1, size)] for name, size in (("a", 300), ("b", 2), ("c", 90))}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = landed_lines(spark, str(tmp_path)).orderBy("file_id", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    files = {}
+    for row in found:
+        files.setdefault(row.file_id, []).append((row.line_no, row.line))
+    assert sorted(files.values(), key=lambda f: f[0][1]) == [list(enumerate(lines, 1)) for lines in texts.values()]

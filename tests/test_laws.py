@@ -155,3 +155,14 @@ def test_raw_loads_add_exactly_the_clean_files(spark):
     assert rows(bronze.bronze_load(spark, folder)) == rows(raw.unionByName(good))
     fresh = good.join(raw.select("file_id").distinct(), "file_id", "left_anti")
     assert rows(bronze.bronze_resume_after_stop(spark, folder)) == rows(raw.unionByName(fresh))
+
+
+def test_history_holds_the_clean_table_of_every_moment(spark, small_dir):
+    history = cycle.silver_history(spark, small_dir).cache()
+    now, then = silver.clean_lines(spark, small_dir), silver.silver_as_of(spark, small_dir)
+    moment = F.to_timestamp_ntz(F.lit(silver.AS_OF_DEFAULT))
+    held = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    for clean, versions in ((now, history.filter("valid_to is null")), (then, history.filter(held))):
+        same = versions.select(*clean.columns)
+        assert same.exceptAll(clean).isEmpty() and clean.exceptAll(same).isEmpty() and not clean.isEmpty()
+    assert history.filter("version > 1").count() > 0
