@@ -3,8 +3,8 @@
 A text is cut into lines at line breaks, at the ends of sentences and, in long sentences, at
 commas.  Every three consecutive
 lines are hashed as one window; a window that an earlier document holds, or an earlier place of
-the same document, is covered, and the lines of all covered windows go.  Only built-in functions
-are used.
+the same document, is covered.  Runs of covered lines go, but for those of fewer than 60 bytes in
+all, as short ones repeat by chance.  Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ from ordermart.sources.tables import read_table
 # A line ends before a character other than white space that follows a line break, a sentence
 # and a space, or a comma and a space after 40 characters of one sentence.
 LINE_END = r"(?<=[\n ])(?=\S)(?:(?<=\n)|(?<=[.!?] )|(?<=, )(?<=[^.!?\n]{40}))"
-MIN_WINDOW_BYTES = 60
+MIN_RUN_BYTES = 60
+
+# First and last lines of the runs that windows at the sorted places ``at`` cover.
+COVERED_RUNS = """transform(arrays_zip(
+    filter(at, (p, k) -> coalesce(p - get(at, k - 1) > 3, true)),
+    filter(at, (p, k) -> coalesce(get(at, k + 1) - p > 3, true))), r -> struct(r['0'] as first, r['1'] + 2 as last))"""
 
 
 def window_hashes(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, hashes (of the windows, by the place of their first line) and
-    again_at (the places of windows that it holds at an earlier place too).  Windows of fewer than
-    60 bytes are 0 and don't count, as short sentences repeat by chance.
+    again_at (the places of windows that it holds at an earlier place too).
 
     Each text is cut and hashed once: the hashes, eight bytes a line, are written to the shared
     checkpoint folder.
@@ -32,11 +36,10 @@ def window_hashes(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.split(F.concat("text", F.lit("\n")), LINE_END).alias("lines"))
     hashes = lines.select("doc_id", F.expr(
         "if(size(lines) < 3, null, transform(sequence(0, greatest(size(lines) - 3, 0)), i ->"
-        " if(octet_length(get(lines, i)) + octet_length(get(lines, i + 1)) + octet_length(get(lines, i + 2))"
-        f" < {MIN_WINDOW_BYTES}, 0L, xxhash64(get(lines, i), get(lines, i + 1), get(lines, i + 2)))))").alias("hashes"))
+        " xxhash64(get(lines, i), get(lines, i + 1), get(lines, i + 2))))").alias("hashes"))
     repeats = hashes.select("doc_id", "hashes", F.expr(
         "if(size(array_distinct(hashes)) = size(hashes), array(), transform(array(sort_array(transform(hashes, (h, i) -> struct(h as hash, i as at)))),"
-        " o -> transform(filter(o, (x, i) -> x.hash <> 0 and coalesce(x.hash = get(o, i - 1).hash, false)), x -> x.at))[0])").alias("again_at"))
+        " o -> transform(filter(o, (x, i) -> coalesce(x.hash = get(o, i - 1).hash, false)), x -> x.at))[0])").alias("again_at"))
     return reliable_checkpoint(repeats.filter("hashes is not null"))
 
 
@@ -53,19 +56,22 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     the join back is one that adaptive execution splits where a window is frequent.
     """
     texts = window_hashes(docs.select("doc_id", "text"))
-    windows = texts.select("doc_id", F.posexplode("hashes").alias("at", "hash")).filter("hash <> 0")
+    windows = texts.select("doc_id", F.posexplode("hashes").alias("at", "hash"))
     shared = windows.groupBy(F.col("hash").alias("shared_hash")).agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
     later = windows.join(shared, F.col("hash") == F.col("shared_hash")).filter("doc_id > first_id").select("doc_id", "at").union(
         texts.select("doc_id", F.explode("again_at")))
-    covered = reliable_checkpoint(later.groupBy("doc_id").agg(F.collect_set("at").alias("covered_at"))).select(
-        F.col("doc_id").alias("covered_id"), "covered_at")
+    covered = reliable_checkpoint(later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))).select(
+        F.col("doc_id").alias("covered_id"), F.expr(COVERED_RUNS).alias("runs"))
     # The lines are bound once by an outer transform: a filter on the result may be pushed below
     # this projection, and must not bring a split of the text into the loop over its lines.
     cut = docs.join(covered, F.col("doc_id").eqNullSafe(F.col("covered_id")), "left").withColumn("_cut", F.expr(
-        f"""if(covered_at is null or text is null, null, transform(array(split(text, r'{LINE_END}')), lines ->
-            transform(array(array_except(sequence(0, size(lines) - 1), flatten(transform(covered_at, i -> array(i, i + 1, i + 2))))), kept ->
-                struct(array_join(transform(kept, i -> get(lines, i)), '') as text, size(lines) - size(kept) as removed))[0])[0])"""))
+        f"""if(runs is null or text is null, null, transform(array(split(text, r'{LINE_END}')), lines ->
+            transform(array(flatten(transform(
+                filter(runs, r -> octet_length(array_join(slice(lines, r.first + 1, r.last - r.first + 1), '')) >= {MIN_RUN_BYTES}),
+                r -> sequence(r.first, r.last)))), gone ->
+                struct(array_join(transform(array_except(sequence(0, size(lines) - 1), gone), i -> get(lines, i)), '') as text,
+                       size(gone) as removed))[0])[0])"""))
     return cut.select(
         *[F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.col("_cut.text")).alias("text") if c == "text" else F.col(c)
           for c in docs.columns],

@@ -92,6 +92,14 @@ def test_repeated_passages_stay_once(spark):
     assert remove_repeated_lines(frame(spark, []).limit(0)).count() == 0
 
 
+def test_repeated_passages_of_short_lines_go(spark):
+    draw = random.Random(12)
+    passage, own = "\n".join(prose(draw, 2).replace(".", "") for _ in range(40)), [prose(draw, 60) for _ in range(4)]
+    texts = [f"{own[0]}\n{passage}", f"{own[1]}\n{passage}", f"{own[2]}\nyes\nno\nwell\n", f"{own[3]}\nyes\nno\nwell\n"]
+    found = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in remove_repeated_lines(frame(spark, texts)).collect()}
+    assert found == {0: (texts[0], 0), 1: (own[1] + "\n", 40), 2: (texts[2], 0), 3: (texts[3], 0)}
+
+
 def test_quality_measures_equal_plain_counts(spark):
     draw = random.Random(4)
     texts = corpus() + ["a b c " * 40, "% $ # " + prose(draw, 80), "l1\nl1\n \n \nl2", "\x0b a \x0c b \r c"]
