@@ -1,8 +1,9 @@
 """Removes passages that other documents hold already.
 
 A text is cut into lines at line breaks, at the ends of sentences and, in long sentences, at
-commas.  Every three consecutive
-lines are hashed as one window; a window that an earlier document holds, or an earlier place of
+commas.  Lines are compared without the white space around them, so a passage is found whether
+spaces, line breaks or empty lines stand between its sentences; a line break within a sentence
+makes other lines.  Every three consecutive lines are hashed as one window; a window that an earlier document holds, or an earlier place of
 the same document, is covered.  Runs of covered lines go, but for those of fewer than 60 bytes in
 all, as short ones repeat by chance.  Only built-in functions are used.
 """
@@ -12,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.quality_rules import WHITE_SPACE
 from ordermart.session import reliable_checkpoint
 from ordermart.sources.tables import read_table
 
-# A line ends before a character other than white space that follows a line break, a sentence
-# and a space, or a comma and a space after 40 characters of one sentence.
-LINE_END = r"(?<=[\n ])(?=\S)(?:(?<=\n)|(?<=[.!?] )|(?<=, )(?<=[^.!?\n]{40}))"
+# A line ends before white space that holds a line break or follows a sentence, or a comma after
+# 40 characters of one sentence.  The 40 are counted from a character other than white space, so
+# that what stands before a sentence doesn't change where it is cut.
+LINE_END = r"(?=\s)(?<=\S)(?:(?<=[.!?])|(?=[^\S\n]*+\n)|(?<=,)(?<=[^.!?\s][^.!?\n]{39,40}))"
 MIN_RUN_BYTES = 60
 
 # First and last lines of the runs that windows at the sorted places ``at`` cover.
@@ -25,6 +28,10 @@ COVERED_RUNS = """transform(arrays_zip(
     filter(at, (p, k) -> coalesce(p - get(at, k - 1) > 3, true)),
     filter(at, (p, k) -> coalesce(get(at, k + 1) - p > 3, true))), r -> struct(r['0'] as first, r['1'] + 2 as last))"""
 
+# Lines of ``text``, each with the white space that follows it.
+WHOLE_LINES = f"""transform(array(split(text, r'{LINE_END}')), parts -> transform(parts, (x, i) -> concat(
+    if(i = 0, x, trim(LEADING '{WHITE_SPACE}' FROM x)), coalesce(regexp_extract(get(parts, i + 1), r'^\\s*+', 0), ''))))"""
+
 
 def window_hashes(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, hashes (of the windows, by the place of their first line) and
@@ -33,7 +40,7 @@ def window_hashes(docs: DataFrame) -> DataFrame:
     Each text is cut and hashed once: the hashes, eight bytes a line, are written to the shared
     checkpoint folder.
     """
-    lines = docs.select("doc_id", F.split(F.concat("text", F.lit("\n")), LINE_END).alias("lines"))
+    lines = docs.select("doc_id", F.split(F.btrim("text", F.lit(WHITE_SPACE)), LINE_END + r"\s++").alias("lines"))
     hashes = lines.select("doc_id", F.expr(
         "if(size(lines) < 3, null, transform(sequence(0, greatest(size(lines) - 3, 0)), i ->"
         " xxhash64(get(lines, i), get(lines, i + 1), get(lines, i + 2))))").alias("hashes"))
@@ -66,9 +73,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     # The lines are bound once by an outer transform: a filter on the result may be pushed below
     # this projection, and must not bring a split of the text into the loop over its lines.
     cut = docs.join(covered, F.col("doc_id").eqNullSafe(F.col("covered_id")), "left").withColumn("_cut", F.expr(
-        f"""if(runs is null or text is null, null, transform(array(split(text, r'{LINE_END}')), lines ->
+        f"""if(runs is null or text is null, null, transform({WHOLE_LINES}, lines ->
             transform(array(flatten(transform(
-                filter(runs, r -> octet_length(array_join(slice(lines, r.first + 1, r.last - r.first + 1), '')) >= {MIN_RUN_BYTES}),
+                filter(runs, r -> aggregate(slice(lines, r.first + 1, r.last - r.first + 1), 0,
+                    (n, x) -> n + octet_length(trim(BOTH '{WHITE_SPACE}' FROM x)) + 1) >= {MIN_RUN_BYTES}),
                 r -> sequence(r.first, r.last)))), gone ->
                 struct(array_join(transform(array_except(sequence(0, size(lines) - 1), gone), i -> get(lines, i)), '') as text,
                        size(gone) as removed))[0])[0])"""))

@@ -100,6 +100,15 @@ def test_repeated_passages_of_short_lines_go(spark):
     assert found == {0: (texts[0], 0), 1: (own[1] + "\n", 40), 2: (texts[2], 0), 3: (texts[3], 0)}
 
 
+def test_white_space_around_repeated_lines_does_not_count(spark):
+    draw = random.Random(13)
+    lines, own = [prose(draw, 9).replace(".", "").replace(",", "") + "." for _ in range(3)], [prose(draw, 60) + "." for _ in range(6)]
+    texts = [f"{own[0]} {' '.join(lines)} {own[1]}", f"{own[2]}\n\n{' '.join(lines)}\n\n{own[3]}", own[4] + "\r\n  " + "\n  ".join(lines),
+             " \n" + " \n\t".join(lines) + "  " + own[5] + " \n"]
+    found = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in remove_repeated_lines(frame(spark, texts)).collect()}
+    assert found == {0: (texts[0], 0), 1: (f"{own[2]}\n\n{own[3]}", 3), 2: (own[4] + "\r\n  ", 3), 3: (own[5] + " \n", 3)}
+
+
 def test_quality_measures_equal_plain_counts(spark):
     draw = random.Random(4)
     texts = corpus() + ["a b c " * 40, "% $ # " + prose(draw, 80), "l1\nl1\n \n \nl2", "\x0b a \x0c b \r c"]
