@@ -36,8 +36,9 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near duplicates, and all documents without one."""
-    return _only(docs, near_duplicate_groups(docs).filter("kept"))
+    """The first document of each group of near duplicates (similarity 0.8 or more), and all
+    documents without one."""
+    return _only(docs, near_duplicate_groups(docs, threshold=0.8).filter("kept"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

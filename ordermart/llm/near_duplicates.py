@@ -6,7 +6,7 @@ Every document's set of word shingles is sketched by 128 minima.  Five minima at
 candidate pair, and pairs near or above the threshold are confirmed on their full sets.
 
 A pair at the threshold of 0.85 misses all bands with probability 4e-7, and its estimate falls
-below the margin with probability 3e-5.
+below the margin with probability 2e-4; at a threshold of 0.8 these are 5e-5 and 5e-4.
 """
 
 from __future__ import annotations

@@ -251,6 +251,13 @@ def test_classifiers_with_odd_rows(spark):
     assert score_quality(docs.limit(0), few).count() == score_toxicity(docs.limit(0), few).count() == 0
 
 
+def test_pipeline_drops_documents_of_similarity_above_80_percent(spark):
+    words = [f"w{i}" for i in range(1004)]
+    near = words[:900] + [f"v{i}" for i in range(104)]  # 896 of 1,104 shingles are shared: 0.81
+    docs = frame(spark, [" ".join(words), " ".join(near), " ".join(near[500:] + words[:300])])
+    assert sorted(r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [0, 2]
+
+
 def test_pipeline_stages(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").withColumn("hash", F.lit("extra"))
     names = [name for name, _ in corpus_pipeline.STAGES]
