@@ -14,19 +14,24 @@ from ordermart.llm.line_dedup import remove_repeated_lines
 from ordermart.llm.near_duplicates import near_duplicate_groups
 from ordermart.llm.packing import pack_documents, word_tokenizer
 from ordermart.llm.quality_rules import apply_quality_rules
-from ordermart.session import new_workspace
+from ordermart.session import new_workspace, with_row_keys
 from ordermart.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """``docs`` whose doc_id is among ``ids`` (or, with left_anti, is not); NULL equals NULL."""
-    ids = ids.select(F.col("doc_id").alias("listed_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("listed_id")), how)
+def _by_row(rows: DataFrame) -> DataFrame:
+    """``rows`` with row_key in place of doc_id, so that verdicts hold for single rows."""
+    return rows.withColumn("doc_id", F.col("row_key"))
+
+
+def _only(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose row_key is a doc_id of ``keys`` (or, with left_anti, is not)."""
+    return rows.join(keys.select(F.col("doc_id").alias("row_key")), "row_key", how).drop("row_key")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _only(docs, apply_quality_rules(docs).filter("kept"))
+    rows = with_row_keys(docs)
+    return _only(rows, apply_quality_rules(_by_row(rows)).filter("kept"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,14 +41,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near duplicates (similarity 0.8 or more), and all
-    documents without one."""
-    return _only(docs, near_duplicate_groups(docs, threshold=0.8).filter("kept"))
+    """The document of the smallest doc_id of each group of near duplicates (similarity 0.8 or
+    more), and all documents without a group.  Copies that repeat a doc_id or have none count too."""
+    rows = with_row_keys(docs)
+    groups = near_duplicate_groups(_by_row(rows), threshold=0.8).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    return _only(rows, groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
+        first["row_key"].alias("doc_id")))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _only(docs, find_benchmark_items(docs, read_table(spark, folder, "benchmark")), "left_anti")
+    rows = with_row_keys(docs)
+    return _only(rows, find_benchmark_items(_by_row(rows), read_table(spark, folder, "benchmark")), "left_anti")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.quality_rules import WHITE_SPACE
-from ordermart.session import reliable_checkpoint
+from ordermart.session import reliable_checkpoint, with_row_keys
 from ordermart.sources.tables import read_table
 
 # A line ends before white space that holds a line break or follows a sentence, or a comma after
@@ -33,46 +33,49 @@ WHOLE_LINES = f"""transform(array(split(text, r'{LINE_END}')), parts -> transfor
     if(i = 0, x, trim(LEADING '{WHITE_SPACE}' FROM x)), coalesce(regexp_extract(get(parts, i + 1), r'^\\s*+', 0), ''))))"""
 
 
-def window_hashes(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, hashes (of the windows, by the place of their first line) and
+def window_hashes(docs: DataFrame, order: DataFrame) -> DataFrame:
+    """Per document: place (from ``order``, by row_key), hashes (of the windows, by the place of their first line) and
     again_at (the places of windows that it holds at an earlier place too).
 
     Each text is cut and hashed once: the hashes, eight bytes a line, are written to the shared
     checkpoint folder.
     """
-    lines = docs.select("doc_id", F.split(F.btrim("text", F.lit(WHITE_SPACE)), LINE_END + r"\s++").alias("lines"))
-    hashes = lines.select("doc_id", F.expr(
+    lines = docs.select("row_key", F.split(F.btrim("text", F.lit(WHITE_SPACE)), LINE_END + r"\s++").alias("lines"))
+    hashes = lines.select("row_key", F.expr(
         "if(size(lines) < 3, null, transform(sequence(0, greatest(size(lines) - 3, 0)), i ->"
         " xxhash64(get(lines, i), get(lines, i + 1), get(lines, i + 2))))").alias("hashes"))
-    repeats = hashes.select("doc_id", "hashes", F.expr(
+    repeats = hashes.select("row_key", "hashes", F.expr(
         "if(size(array_distinct(hashes)) = size(hashes), array(), transform(array(sort_array(transform(hashes, (h, i) -> struct(h as hash, i as at)))),"
         " o -> transform(filter(o, (x, i) -> coalesce(x.hash = get(o, i - 1).hash, false)), x -> x.at))[0])").alias("again_at"))
-    return reliable_checkpoint(repeats.filter("hashes is not null"))
+    return reliable_checkpoint(repeats.filter("hashes is not null").join(order, "row_key").drop("row_key"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and n_lines_removed appended.
 
     Needs doc_id and text; all other columns pass through.  Documents count in the order of
-    doc_id: the smallest that holds a window keeps it.  A text of fewer than three lines has no
+    doc_id, those without one last: the first that holds a window keeps it.  Every row is a document
+    of its own, also where a doc_id is missing or repeated.  A text of fewer than three lines has no
     window and stays as it is, as do NULL and empty texts; a text of which nothing remains
-    becomes empty.  Rows that repeat a doc_id count as one document; a row without doc_id loses
-    only what it repeats itself, together with all rows without one.
+    becomes empty.
 
-    A window held by very many documents is reduced to its smallest doc_id before the shuffle;
+    A window held by very many documents is reduced to its first document before the shuffle;
     the join back is one that adaptive execution splits where a window is frequent.
     """
-    texts = window_hashes(docs.select("doc_id", "text"))
-    windows = texts.select("doc_id", F.posexplode("hashes").alias("at", "hash"))
+    rows = with_row_keys(docs)
+    order = reliable_checkpoint(rows.select("doc_id", "row_key").orderBy(F.asc_nulls_last("doc_id"), "row_key").select(
+        "row_key", F.monotonically_increasing_id().alias("place")))
+    texts = window_hashes(rows.select("row_key", "text"), order)
+    windows = texts.select("place", F.posexplode("hashes").alias("at", "hash"))
     shared = windows.groupBy(F.col("hash").alias("shared_hash")).agg(
-        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
-    later = windows.join(shared, F.col("hash") == F.col("shared_hash")).filter("doc_id > first_id").select("doc_id", "at").union(
-        texts.select("doc_id", F.explode("again_at")))
-    covered = reliable_checkpoint(later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))).select(
-        F.col("doc_id").alias("covered_id"), F.expr(COVERED_RUNS).alias("runs"))
+        F.min("place").alias("first_place"), F.max("place").alias("last_place")).filter("first_place < last_place")
+    later = windows.join(shared, F.col("hash") == F.col("shared_hash")).filter("place > first_place").select("place", "at").union(
+        texts.select("place", F.explode("again_at")))
+    covered = reliable_checkpoint(later.groupBy("place").agg(F.sort_array(F.collect_set("at")).alias("at")).join(order, "place")).select(
+        "row_key", F.expr(COVERED_RUNS).alias("runs"))
     # The lines are bound once by an outer transform: a filter on the result may be pushed below
     # this projection, and must not bring a split of the text into the loop over its lines.
-    cut = docs.join(covered, F.col("doc_id").eqNullSafe(F.col("covered_id")), "left").withColumn("_cut", F.expr(
+    cut = rows.join(covered, "row_key", "left").withColumn("_cut", F.expr(
         f"""if(runs is null or text is null, null, transform({WHOLE_LINES}, lines ->
             transform(array(flatten(transform(
                 filter(runs, r -> aggregate(slice(lines, r.first + 1, r.last - r.first + 1), 0,

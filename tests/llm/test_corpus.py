@@ -258,6 +258,24 @@ def test_pipeline_drops_documents_of_similarity_above_80_percent(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [0, 2]
 
 
+def test_rows_without_own_ids_are_judged_each(spark, tmp_path):
+    draw = random.Random(14)
+    item, good = prose(draw, 40), [prose(draw, 80) for _ in range(4)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def left(stage, *rows):
+        docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+        return sorted(((r["doc_id"], r["text"]) for r in stage(spark, docs, str(tmp_path)).collect()), key=str)
+
+    for i in (None, 7):
+        assert left(corpus_pipeline.good_documents, (i, good[0]), (i, "too short")) == [(i, good[0])]
+        assert left(corpus_pipeline.without_benchmark_items, (i, good[0]), (i, f"{good[1]} {item}")) == [(i, good[0])]
+        assert left(corpus_pipeline.one_of_each_group, (i, good[0]), (i, good[0]), (i, good[1])) == sorted([(i, good[0]), (i, good[1])], key=str)
+        passage, own = "\n".join(re.sub("[.,]", "", prose(draw, 12)) for _ in range(6)), [re.sub("[.,]", "", prose(draw, 12)) for _ in range(12)]
+        cut = left(corpus_pipeline.without_repeated_lines, (i, "\n".join(own)), (i, f"{passage}\n{good[2]}\n{passage}"), (1, passage))
+        assert cut == sorted([(1, passage), (i, "\n".join(own)), (i, good[2] + "\n")], key=str)
+
+
 def test_pipeline_stages(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").withColumn("hash", F.lit("extra"))
     names = [name for name, _ in corpus_pipeline.STAGES]
