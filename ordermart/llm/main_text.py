@@ -24,6 +24,7 @@ from ordermart.sources.tables import read_table
 RUN_WORDS = 8
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)/?>|</?[a-zA-Z][^>]*+>""", re.S)
+_ROLE = re.compile(r"""\brole\s*=\s*["']?\s*([a-z]+)""", re.I)
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements whose content is never text of the page.
@@ -39,6 +40,9 @@ _FRAME_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "br
                 "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar",
                 "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "search", "share", "sharing",
                 "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe"}
+# Those that mark comments and teasers, whose articles are not the page's own.  The others may also name
+# what a wrapper of the whole page holds ("content has-sidebar"), so an article inside still counts.
+_OTHER_TEXTS = {"comment", "comments", "disqus", "promo", "promotion", "related", "sponsor", "sponsored"}
 
 
 def page_blocks(page: str) -> tuple[list[str], list[str], list[str]]:
@@ -46,8 +50,9 @@ def page_blocks(page: str) -> tuple[list[str], list[str], list[str]]:
     forms and so on).  White space within a block is one space; references are decoded."""
     blocks: tuple[list[str], list[str], list[str]] = ([], [], [])
     held: list[str] = []
-    stack: list[tuple[str, int]] = []  # open containers, each with the kind of text it holds
-    kind, at = 1, 0
+    # Open containers, each with the kind of text it holds and whether articles inside don't count.
+    stack: list[tuple[str, int, bool]] = []
+    kind, shut, at = 1, False, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -81,17 +86,20 @@ def page_blocks(page: str) -> tuple[list[str], list[str], list[str]]:
                     break
         else:
             hints = " ".join(a or b or c for a, b, c in _HINT.findall(found[3])).lower() if found[3] else ""
-            inner = kind
-            if kind != 2:
-                marked = bool(hints) and not _FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", hints))
+            inner, closed = kind, shut
+            if not shut:
+                marks = _FRAME_WORDS.intersection(re.split(r"[^a-z]+", hints)) if hints else set()
                 if name in ("article", "main"):
                     inner = 0
-                elif marked or (name in _FRAME and not (name == "header" and kind == 0)):
-                    inner = 2
+                elif name in _FRAME and not (name == "header" and kind == 0):
+                    inner, closed = 2, True
+                elif marks:
+                    role = _ROLE.search(found[3])
+                    inner, closed = 2, not marks.isdisjoint(_OTHER_TEXTS) or (role is not None and role[1].lower() in _FRAME_WORDS)
             if name == "span" and inner != kind:
                 close()
-            stack.append((name, inner))
-        kind = stack[-1][1] if stack else 1
+            stack.append((name, inner, closed))
+        kind, shut = stack[-1][1:] if stack else (1, False)
     close()
     return blocks
 

@@ -198,6 +198,13 @@ def test_blocks_of_a_page():
     assert page_blocks(page) == (["A & B", "one two three", "a < b", "end"], ["after"], ["We use", "hi", "mail", "f"])
 
 
+def test_articles_in_wrappers_that_name_a_frame():
+    page = ("<div class='content has-sidebar'><div id=page-with-menu>Home<article><p>own</p><div class=comments><article>hi</article></div></article></div>"
+            "<div class='related'><article>teaser</article></div><aside><article>aside</article></aside></div>"
+            "<div class=menu role=navigation><main>links</main></div><p>end")
+    assert page_blocks(page) == (["own"], ["end"], ["Home", "hi", "teaser", "aside", "links"])
+
+
 def test_suffix_classes_group_equal_runs():
     tokens = np.random.default_rng(0).integers(0, 3, 400)
     classes = suffix_classes(tokens, 4)
