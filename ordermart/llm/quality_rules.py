@@ -17,9 +17,12 @@ SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Measures that get a limit per group, with the least spread that counts as usual.
-MEASURES = {"symbol_share": 0.02, "repeat_share": 0.15, "dup_line_share": 0.2, "mean_word_chars": 1.5}
-SPREADS = 3.0
+# Measures that get a limit per group: the quantile that counts as usual, how many times its distance
+# from the median is added, and the least distance, for groups whose documents are all alike.  Most
+# documents repeat nothing, so only the highest hundredth shows how much repetition is usual.
+MEASURES = {"symbol_share": (0.9, 4, 0.001), "repeat_share": (0.99, 2, 0.05), "dup_line_share": (0.99, 2, 0.05),
+            "mean_word_chars": (0.9, 4, 0.1)}
+SKETCH_SIZE = 2000  # ranks are then exact to about 0.2%
 MIN_GROUP = 200
 
 
@@ -66,23 +69,23 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def usual_limits(measures: DataFrame) -> DataFrame:
-    """Per language and source, the highest usual value of each measure: the upper quartile
-    plus three times the quartile distance (or the least spread, if that is larger).
+    """Per language and source, the highest usual value of each measure: a high quantile
+    plus a multiple of its distance from the median.
 
-    Quartiles come from one KLL sketch per group and measure.  Where a group has fewer than
+    Quantiles come from one KLL sketch per group and measure.  Where a group has fewer than
     200 documents, its language's merged sketches decide, and where those cover fewer, the
     merged sketches of all documents.
     """
     sketches = reliable_checkpoint(measures.groupBy("lang", "source").agg(
-        F.count("*").alias("size"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]))
+        F.count("*").alias("size"), *[F.kll_sketch_agg_double(m, SKETCH_SIZE).alias(m) for m in MEASURES]))
 
     def level(name: str, *keys: str) -> DataFrame:
         merged = sketches.groupBy(*keys).agg(
-            F.sum("size").alias("size"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
+            F.sum("size").alias("size"), *[F.kll_merge_agg_double(m, SKETCH_SIZE).alias(m) for m in MEASURES])
         limits = []
-        for measure, least in MEASURES.items():
-            low, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.75))
-            limits.append((high + SPREADS * F.greatest(high - low, F.lit(least))).alias(measure))
+        for measure, (usual, times, least) in MEASURES.items():
+            middle, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.5, usual))
+            limits.append((high + times * F.greatest(high - middle, F.lit(least))).alias(measure))
         enough = (F.col("size") >= MIN_GROUP) | F.lit(not keys)
         return merged.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.when(enough, F.struct(*limits)).alias(name))
 

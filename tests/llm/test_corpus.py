@@ -136,6 +136,15 @@ def test_quality_limits_follow_the_source(spark):
     assert rejected == [5000]
 
 
+def test_repeated_lines_are_judged_by_what_is_usual(spark):
+    draw = random.Random(15)
+    plain = [(i, "\n".join(prose(draw, 8) for _ in range(20)), "en", "prose") for i in range(300)]
+    lists = [(1000 + i, "\n".join([prose(draw, 30) for _ in range(9)] + ["more"] * 12), "en", "lists") for i in range(300)]
+    stray = [(5000, lists[0][1], "en", "prose")]  # 11 of 21 lines are repeated
+    docs = spark.createDataFrame(plain + lists + stray, "doc_id long, text string, lang string, source string")
+    assert [r["doc_id"] for r in apply_quality_rules(docs).filter("not kept").collect()] == [5000]
+
+
 def test_tiles_find_reordered_passages():
     words = np.random.default_rng(1).integers(1, 2**62, 40).astype(np.uint64)
     assert tile(np.concatenate([words[20:], words[:20]]), words) == [(0, 20, 20), (20, 0, 20)]
