@@ -181,15 +181,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, length
     ids_crc32 (of the ids as little-endian 32-bit numbers), sequence_id and offset in the sequence.
     Repeated rows are packed each; an empty table gives an empty one.
 
-    Groups hold about 16,000 pieces whatever the size of the table, and each wastes no more than
+    Groups hold about 16,000 pieces whatever the size of the table and its ids, and each wastes no more than
     its last few sequences.
     """
     send_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
-    pieces = reliable_checkpoint(docs.select("doc_id", "text").mapInPandas(_cut(tokenizer_file, end_id, length), columns))
+    pieces = reliable_checkpoint(docs.select("doc_id", "text").mapInPandas(_cut(tokenizer_file, end_id, length), columns).withColumn(
+        "row_key", F.monotonically_increasing_id()))
     groups = pieces.count() // GROUP_PIECES + 1
-    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "row_key"), F.lit(groups))).drop("row_key")
     return dealt.groupBy("pack").applyInPandas(_pack_group(length), f"{columns}, sequence_id long, offset long")
 
 

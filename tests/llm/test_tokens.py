@@ -72,3 +72,9 @@ def test_packing_keeps_every_token_once(spark):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum().tolist()[:-1]]
         assert sequence["length"].sum() <= 64
     assert pack_documents(docs.limit(0), word_tokenizer()).count() == 0
+
+
+def test_rows_without_ids_are_packed_in_several_groups(spark):
+    docs = spark.range(40_000).selectExpr("cast(null as long) as doc_id", "'a b' as text")
+    groups = pack_documents(docs, word_tokenizer()).selectExpr("sequence_id div 4294967296 as pack").groupBy("pack").count().toPandas()
+    assert groups["count"].sum() == 40_000 and groups["count"].max() < 16_384
