@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,8 @@ class DuplicateKeys(ValueError):
     """The merge source holds a key more than once."""
 
 
-def _match(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool):
+def matching(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = True) -> Column:
+    """Whether a row of each side have the same key."""
     pairs = [(target[k].eqNullSafe(source[k]) if null_safe else target[k] == source[k])
              for k in keys]
     return reduce(lambda a, b: a & b, pairs)
@@ -33,7 +34,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     small source is broadcast and the target is never shuffled.
     """
     source_keys = source.select(*keys)
-    kept = target.join(source_keys, _match(target, source_keys, keys, null_safe), "left_anti")
+    kept = target.join(source_keys, matching(target, source_keys, keys, null_safe), "left_anti")
     return kept.unionByName(source, allowMissingColumns=True)
 
 

@@ -86,11 +86,13 @@ def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
     report = report or RunReport("bronze")
     load_id = uuid.uuid4().hex
     stored = store.read("bronze", BRONZE_TABLE).columns if store.exists("bronze", BRONZE_TABLE) else []
-    further = LT.further_columns(lines, stored)
-    with report.stage("parse landed text"):
-        parsed = store.stage(LT.ingest(lines, further), "landed")
+    width = LT.header_width(lines)
+    further = LT.further_columns(lines, stored, width)
+    with report.stage("read"):
+        parsed = store.stage(LT.ingest(lines, further, width), "landed")
     files = lines.filter(F.col("line_no") == 1).select("file_id").distinct()  # also those with only a header
     outcomes = files.join(file_outcomes(parsed), "file_id", "left").fillna(0, ["lines", "bad_lines"])
+    new_lines = F.sum("lines")
     none = F.lit(None).cast("string")
     outcome = F.when(F.col("bad_lines") > 0, "rejected").otherwise("loaded")
     reason = F.when(F.col("bad_lines") > 0, rejection_reason()).otherwise(none)
@@ -99,7 +101,8 @@ def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
         skip = (F.col("bad_lines") == 0) & F.col("_present").isNotNull()
         outcome = F.when(skip, "skipped").otherwise(outcome)
         reason = F.when(skip, F.lit("already in the raw table")).otherwise(reason)
-    manifest = outcomes.select(
+        new_lines = F.sum(F.when(F.col("_present").isNull(), F.col("lines")))
+    manifest = report.watch("read", outcomes, new_lines).select(
         F.lit(load_id).alias("load_id"), "file_id", outcome.alias("outcome"),
         F.when(outcome == "loaded", F.col("lines")).otherwise(F.lit(0)).cast("bigint").alias("rows"),
         reason.alias("reason"))
@@ -108,8 +111,8 @@ def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
     mine = store.read("bronze", MANIFEST_TABLE).filter(F.col("load_id") == load_id)
     accepted = mine.filter(F.col("outcome") == "loaded").select("file_id")
     rows = parsed.join(accepted, "file_id", "left_semi").select(*LANDED_NAMES, "file_id", *further.values())
-    with report.stage("append raw rows"):
-        added = store.append(report.watch("rows appended", rows), "bronze", BRONZE_TABLE, load=load_id)
+    with report.stage("append"):
+        added = store.append(report.watch("append", rows), "bronze", BRONZE_TABLE, load=load_id)
     report.collect_watched()
     if added:
         log.info("raw table gained columns %s", added)

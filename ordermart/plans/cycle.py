@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ordermart.functions.money import exact
 from ordermart.operators import clean as C
 from ordermart.operators.dedup import AMOUNT_PRIORITY, LANDED_AT, keep_greatest, with_landed_at
 from ordermart.plans import bronze as B
 from ordermart.plans.audit import AUDIT_SCHEMA, AUDIT_TABLE, DriftError, append_audit_event
 from ordermart.plans.gold import PIPELINE_MARTS, refresh_marts
-from ordermart.plans.report import RunReport
+from ordermart.plans.report import METRICS_TABLE, RunReport, save_reports
 from ordermart.plans.silver import clean_table, load_clean, prepared
 from ordermart.session import new_workspace, reliable_checkpoint
 from ordermart.sources import landed_text as LT
@@ -21,37 +22,44 @@ from ordermart.sources.store import TableStore
 from ordermart.sources.tables import landed_text, landing_files, raw_lines
 
 
+def run_cycle(store: TableStore, lines: DataFrame, files: DataFrame) -> None:
+    """Run 1 builds clean table and marts from the raw table's history; run 2 loads the newly landed
+    files, merges only their cleaned rows and refreshes the marts.  Every layer reports its rows and times to
+    the metrics table."""
+    reports = [RunReport("silver", 1), RunReport("gold", 1), RunReport("bronze", 2), RunReport("silver", 2), RunReport("gold", 2)]
+    load_clean(store, store.read("bronze", B.BRONZE_TABLE), files, "pipeline", reports[0])
+    refresh_marts(store, "pipeline", reports[1])
+    loaded = B.load_landed(store, lines, skip_loaded=True, report=reports[2])
+    load_clean(store, store.read_loads("bronze", B.BRONZE_TABLE, [loaded.load_id]), files, "pipeline", reports[3])
+    refresh_marts(store, "pipeline", reports[4])
+    save_reports(store, reports)
+
+
 def full_refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Run 1 builds clean table and marts from the loaded history; run 2 loads the
-    newly landed files, merges only their cleaned rows and refreshes the marts.
-    Returns the final yearly mart."""
+    """Take history and newly landed files through all layers in two runs; return the final yearly mart."""
     store = B.seeded_store(spark, folder, "cycle")
-    files = landing_files(spark, folder)
-    run1 = RunReport("cycle run 1")
-    load_clean(store, store.read("bronze", B.BRONZE_TABLE), files, "pipeline", run1)
-    refresh_marts(store, "pipeline", run1)
-    run2 = RunReport("cycle run 2")
-    loaded = B.load_landed(store, landed_text(spark, folder), skip_loaded=True,
-                           report=run2)
-    new_rows = store.read_loads("bronze", B.BRONZE_TABLE, [loaded.load_id])
-    load_clean(store, new_rows, files, "pipeline", run2)
-    refresh_marts(store, "pipeline", run2)
-    run1.save(store)
-    run2.save(store)
+    run_cycle(store, landed_text(spark, folder), landing_files(spark, folder))
     return store.read("gold", "sales_by_year").orderBy(F.col("ano").desc_nulls_last())
 
 
+def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """What each layer of the refresh cycle's two runs read and wrote, from its metrics table."""
+    store = B.seeded_store(spark, folder, "metrics")
+    run_cycle(store, landed_text(spark, folder), landing_files(spark, folder))
+    return store.read("logs", METRICS_TABLE).filter("rows is not null").select("run", "layer", "stage", "rows", "seconds")
+
+
 def refresh_from_folder(store: TableStore, path: str, files: DataFrame) -> None:
     """Take the CSV files under ``path`` through raw load, clean merge and marts.
 
     ``files`` lists them: file_name (its path), file_id and landed_at.  Columns that never arrived
     before are carried into the raw and the clean table.  Files loaded earlier are skipped.
     """
-    report = RunReport("folder refresh")
-    loaded = B.load_landing_folder(store, path, files, report=report)
-    load_clean(store, store.read_loads("bronze", B.BRONZE_TABLE, [loaded.load_id]), files, "pipeline", report)
-    refresh_marts(store, "pipeline", report)
-    report.save(store)
+    reports = [RunReport(layer) for layer in ("bronze", "silver", "gold")]
+    loaded = B.load_landing_folder(store, path, files, report=reports[0])
+    load_clean(store, store.read_loads("bronze", B.BRONZE_TABLE, [loaded.load_id]), files, "pipeline", reports[1])
+    refresh_marts(store, "pipeline", reports[2])
+    save_reports(store, reports)
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,6 +125,39 @@ def silver_history(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("silver", "order_lines_history")
 
 
+def revenue_by_closing(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Per order month: revenue as known when the month ended, as known now, and what changed between.
+
+    A version of a line counts for its own month only, if it was the valid one when that month ended, so one
+    pass over all versions gives every month's closing state.  Files without a landing time count as
+    landed after all closings.
+    """
+    keys = ["numero_pedido", "numero_linha_pedido"]
+    order = Window.partitionBy(*keys).orderBy(F.col(LANDED_AT).asc_nulls_first(), "file_id")
+    replaced = F.lead(F.struct(LANDED_AT)).over(order)
+    month_end = F.add_months(F.trunc("row.data_pedido", "month"), 1).cast("timestamp_ntz")
+    versions = key_versions(raw, files).withColumn("_replaced", replaced).select(
+        *keys, F.col("row.ano").alias("ano"), F.col("row.mes").alias("mes"),
+        F.coalesce(exact(F.col("row.vendas_calculado")), F.lit(0).cast("decimal(30,10)")).alias("amount"),
+        ((F.col(LANDED_AT) < month_end) & (F.col("_replaced").isNull() | (F.col(f"_replaced.{LANDED_AT}") >= month_end))).alias("closing"),
+        F.col("_replaced").isNull().alias("final")).filter("ano is not null and (closing or final)")
+    lines = versions.groupBy("ano", "mes", *keys).agg(
+        F.max(F.when(F.col("closing"), F.col("amount"))).alias("closed"), F.max(F.when(F.col("final"), F.col("amount"))).alias("now"))
+
+    def total(amount: Column, name: str) -> Column:
+        return F.round(F.coalesce(F.sum(amount), F.lit(0)), 2).cast("double").alias(name)
+
+    closed, now = F.col("closed"), F.col("now")
+    return lines.groupBy("ano", "mes").agg(
+        total(closed, "closed_revenue"), total(F.when(closed.isNull(), now), "added_revenue"),
+        total(F.when(now.isNull(), closed), "removed_revenue"), total(now - closed, "corrected_revenue"), total(now, "final_revenue"))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How late lines and corrections changed each month's revenue after the month had ended."""
+    return revenue_by_closing(raw_lines(spark, folder), landing_files(spark, folder))
+
+
 def status_transitions(raw: DataFrame, files: DataFrame) -> DataFrame:
     """How resent versions change an order line's stored status: per (from, to)
     status pair, the number of changes and of distinct keys changed."""

@@ -52,9 +52,10 @@ def refresh_marts(store: TableStore, profile: str = "pipeline",
     specs = PIPELINE_MARTS if profile == "pipeline" else NOTEBOOK_MARTS
     names = {}
     for name, (build, _) in specs.items():
-        with report.stage(f"replace mart {name}"):
-            store.replace(build(clean), "gold", name)
+        with report.stage(name):
+            store.replace(report.watch(name, build(clean)), "gold", name)
         names[name] = store.name("gold", name)
+    report.collect_watched()
     report.finish()
     return names
 

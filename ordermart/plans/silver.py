@@ -103,10 +103,10 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
     report = report or RunReport(f"silver:{profile}")
     audit = (profile == "notebook") if audit is None else audit
     table = CLEAN_TABLE[profile]
-    cleaned = clean_table(report.watch("read raw rows", raw), files, profile)
+    cleaned = report.watch("write", clean_table(report.watch("read", raw), files, profile))
     keys = list(CLEAN_KEYS)
     if not store.exists("silver", table):
-        with report.stage("create clean table"):
+        with report.stage("write"):
             store.create_partitioned(with_bucket(cleaned, buckets), "silver", table, BUCKET,
                                      {BUCKETS_PROPERTY: str(buckets)})
         report.collect_watched()
@@ -121,7 +121,7 @@ def load_clean(store: TableStore, raw: DataFrame, files: DataFrame, profile: str
                                        f"schema drift: {drift}")
                 raise DriftError(f"schema drift on {table}: {drift}")
         stored_buckets = int(store.get_property("silver", table, BUCKETS_PROPERTY))
-        with report.stage("stage cleaned rows"):
+        with report.stage("write"):
             cleaned = store.stage(with_bucket(cleaned, stored_buckets), f"clean-{profile}")
         report.collect_watched()
         touched = [r[0] for r in cleaned.select(BUCKET).distinct().collect()]

@@ -183,6 +183,19 @@ class TableStore:
         self._add_load(layer, table, load, written)
         return [f.name for f in added]
 
+    def remove_rows(self, layer: str, table: str, gone: DataFrame, column: str) -> None:
+        """Take rows whose ``column`` has a value of ``gone`` out of a table made by ``create`` or ``append``.
+
+        Each load that holds such rows is written again without them and then switched; others stay.
+        """
+        full = self.name(layer, table)
+        rows = self.spark.read.table(full)
+        for load in [r[0] for r in rows.join(gone, column, "left_semi").select(LOAD).distinct().collect()]:
+            kept = self.read_loads(layer, table, [load]).join(gone, column, "left_anti").select(*self.read(layer, table).columns)
+            location = self._write_load(kept, layer, table, f"{load}-{uuid.uuid4().hex[:12]}")
+            self.spark.sql(f"ALTER TABLE {full} PARTITION ({LOAD} = '{load}') SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(full)
+
     def replace(self, df: DataFrame, layer: str, table: str) -> None:
         """Replace contents and schema: write a new version, then switch to it.
 
@@ -211,8 +224,8 @@ class TableStore:
                            properties: dict[str, str] | None = None) -> None:
         """Create a table for merges, partitioned by the integer ``column``."""
         self.ensure_layers((layer,))
-        self._publish(df.schema, layer, table, column, self._write_partitions(df, layer, table, column),
-                      properties or {})
+        self.publish(df.schema, layer, table, column, self._write_partitions(df, layer, table, column),
+                     properties or {})
 
     def merge_partitions(self, df: DataFrame, layer: str, table: str, column: str) -> None:
         """Replace exactly the partitions present in ``df``, all at once; others stay as they are.
@@ -225,7 +238,7 @@ class TableStore:
                          for c in df.columns])
         kept = self.partition_folders(layer, table, column)
         written = self._write_partitions(df, layer, table, column)
-        self._publish(df.schema, layer, table, column, kept | written, self._properties(layer, table))
+        self.publish(df.schema, layer, table, column, kept | written, self._properties(layer, table))
 
     def partition_folders(self, layer: str, table: str, column: str) -> dict[int, str]:
         """The folder of each partition of a table for merges."""
@@ -242,9 +255,9 @@ class TableStore:
         df.hint("rebalance", column).write.partitionBy(column).parquet(location)
         return self._folders(self.spark.read.schema(df.schema).parquet(location), column)
 
-    def _publish(self, schema: StructType, layer: str, table: str, column: str, folders: dict[int, str],
-                 properties: dict[str, str]) -> None:
-        """Make a table over partition folders and move the view ``table`` to it."""
+    def publish(self, schema: StructType, layer: str, table: str, column: str, folders: dict[int, str],
+                properties: dict[str, str]) -> str:
+        """Make a table over partition folders and move the view ``table`` to it; return its name."""
         full = self.name(layer, table)
         version = f"{full}_v{uuid.uuid4().hex[:12]}"
         fields = [f for f in schema.fields if f.name != column]
@@ -255,6 +268,7 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {version} ADD {parts}")
         listed = ", ".join(f"'{k}' = '{v}'" for k, v in {**properties, VERSION_PROPERTY: version}.items())
         self.spark.sql(f"CREATE OR REPLACE VIEW {full} TBLPROPERTIES ({listed}) AS SELECT * FROM {version}")
+        return version
 
     def _properties(self, layer: str, table: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()
