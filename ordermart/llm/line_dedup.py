@@ -4,8 +4,7 @@ A text is cut into lines at line breaks, at the ends of sentences and, in long s
 commas.  Lines are compared without the white space around them, so a passage is found whether
 spaces, line breaks or empty lines stand between its sentences; a line break within a sentence
 makes other lines.  Every three consecutive lines are hashed as one window; a window that an earlier document holds, or an earlier place of
-the same document, is covered.  Runs of covered lines go, but for those of fewer than 60 bytes in
-all, as short ones repeat by chance.  Only built-in functions are used.
+the same document, is covered, and covered lines go.  Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -14,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.quality_rules import WHITE_SPACE
-from ordermart.session import reliable_checkpoint, with_row_keys
+from ordermart.llm.rows import with_row_keys
+from ordermart.session import reliable_checkpoint
 from ordermart.sources.tables import read_table
 
 # A line ends before white space that holds a line break or follows a sentence, or a comma after
 # 40 characters of one sentence.  The 40 are counted from a character other than white space, so
 # that what stands before a sentence doesn't change where it is cut.
 LINE_END = r"(?=\s)(?<=\S)(?:(?<=[.!?])|(?=[^\S\n]*+\n)|(?<=,)(?<=[^.!?\s][^.!?\n]{39,40}))"
-MIN_RUN_BYTES = 60
 
 # First and last lines of the runs that windows at the sorted places ``at`` cover.
 COVERED_RUNS = """transform(arrays_zip(
@@ -50,22 +49,23 @@ def window_hashes(docs: DataFrame, order: DataFrame) -> DataFrame:
     return reliable_checkpoint(repeats.filter("hashes is not null").join(order, "row_key").drop("row_key"))
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run_bytes: int = 0, stored: bool = False) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and n_lines_removed appended.
 
     Needs doc_id and text; all other columns pass through.  Documents count in the order of
     doc_id, those without one last: the first that holds a window keeps it.  Every row is a document
     of its own, also where a doc_id is missing or repeated.  A text of fewer than three lines has no
     window and stays as it is, as do NULL and empty texts; a text of which nothing remains
-    becomes empty.
+    becomes empty.  Runs of repeated lines of fewer than ``min_run_bytes`` stay.  ``stored`` is that of
+    :func:`with_row_keys`.
 
     A window held by very many documents is reduced to its first document before the shuffle;
     the join back is one that adaptive execution splits where a window is frequent.
     """
-    rows = with_row_keys(docs)
-    order = reliable_checkpoint(rows.select("doc_id", "row_key").orderBy(F.asc_nulls_last("doc_id"), "row_key").select(
+    rows = with_row_keys(docs, stored)
+    order = reliable_checkpoint(rows.select("row.doc_id", "row_key").orderBy(F.asc_nulls_last("doc_id"), "row_key").select(
         "row_key", F.monotonically_increasing_id().alias("place")))
-    texts = window_hashes(rows.select("row_key", "text"), order)
+    texts = window_hashes(rows.select("row_key", "row.text"), order)
     windows = texts.select("place", F.posexplode("hashes").alias("at", "hash"))
     shared = windows.groupBy(F.col("hash").alias("shared_hash")).agg(
         F.min("place").alias("first_place"), F.max("place").alias("last_place")).filter("first_place < last_place")
@@ -75,20 +75,19 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         "row_key", F.expr(COVERED_RUNS).alias("runs"))
     # The lines are bound once by an outer transform: a filter on the result may be pushed below
     # this projection, and must not bring a split of the text into the loop over its lines.
-    cut = rows.join(covered, "row_key", "left").withColumn("_cut", F.expr(
+    long_runs = "runs" if not min_run_bytes else f"""filter(runs, r -> aggregate(slice(lines, r.first + 1, r.last - r.first + 1), 0,
+        (n, x) -> n + octet_length(trim(BOTH '{WHITE_SPACE}' FROM x)) + 1) >= {min_run_bytes})"""
+    cut = rows.join(covered, "row_key", "left").select("row", "runs", "row.text").select("row", F.expr(
         f"""if(runs is null or text is null, null, transform({WHOLE_LINES}, lines ->
-            transform(array(flatten(transform(
-                filter(runs, r -> aggregate(slice(lines, r.first + 1, r.last - r.first + 1), 0,
-                    (n, x) -> n + octet_length(trim(BOTH '{WHITE_SPACE}' FROM x)) + 1) >= {MIN_RUN_BYTES}),
-                r -> sequence(r.first, r.last)))), gone ->
+            transform(array(flatten(transform({long_runs}, r -> sequence(r.first, r.last)))), gone ->
                 struct(array_join(transform(array_except(sequence(0, size(lines) - 1), gone), i -> get(lines, i)), '') as text,
-                       size(gone) as removed))[0])[0])"""))
+                       size(gone) as removed))[0])[0])""").alias("cut"))
     return cut.select(
-        *[F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.col("_cut.text")).alias("text") if c == "text" else F.col(c)
+        *[F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(F.col("cut.text")).alias("text") if c == "text" else F.col("row")[c].alias(c)
           for c in docs.columns],
-        F.coalesce("_cut.removed", F.lit(0)).alias("n_lines_removed"))
+        F.coalesce("cut.removed", F.lit(0)).alias("n_lines_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that earlier ones hold."""
-    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"), stored=True)

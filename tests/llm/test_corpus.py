@@ -96,8 +96,18 @@ def test_repeated_passages_of_short_lines_go(spark):
     draw = random.Random(12)
     passage, own = "\n".join(prose(draw, 2).replace(".", "") for _ in range(40)), [prose(draw, 60) for _ in range(4)]
     texts = [f"{own[0]}\n{passage}", f"{own[1]}\n{passage}", f"{own[2]}\nyes\nno\nwell\n", f"{own[3]}\nyes\nno\nwell\n"]
-    found = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in remove_repeated_lines(frame(spark, texts)).collect()}
-    assert found == {0: (texts[0], 0), 1: (own[1] + "\n", 40), 2: (texts[2], 0), 3: (texts[3], 0)}
+    for least, short in ((0, (own[3] + "\n", 3)), (12, (own[3] + "\n", 3)), (13, (texts[3], 0))):
+        found = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in remove_repeated_lines(frame(spark, texts), least).collect()}
+        assert found == {0: (texts[0], 0), 1: (own[1] + "\n", 40), 2: (texts[2], 0), 3: short}
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    draw = random.Random(14)
+    passage = "\n".join(prose(draw, 6) for _ in range(5))
+    docs = spark.createDataFrame([(i, passage, i * 7, "r", "c", "k") for i in range(3)],
+                                 "doc_id long, text string, row_key long, runs string, cut string, row string")
+    found = sorted(map(tuple, remove_repeated_lines(docs).select("doc_id", "row_key", "runs", "cut", "row", F.length("text") > 0).collect()))
+    assert found == [(i, i * 7, "r", "c", "k", i == 0) for i in range(3)]
 
 
 def test_white_space_around_repeated_lines_does_not_count(spark):
