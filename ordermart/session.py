@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -66,11 +65,3 @@ def reliable_checkpoint(df):
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def with_row_keys(df: DataFrame) -> DataFrame:
-    """``df`` with a number of its own for every row in row_key, written once to the shared scratch
-    folder and read from there, so that all later reads see the same numbers."""
-    keyed, path = df.withColumn("row_key", F.monotonically_increasing_id()), new_workspace(df.sparkSession, "rows")
-    keyed.write.parquet(path)
-    return df.sparkSession.read.schema(keyed.schema).parquet(path)
