@@ -38,6 +38,19 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class WordPlaces(dict):
+    """Numbers words as they are first looked up, and lists those that are new."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        self.new.append(word)
+        return place
+
+
 class WordTokens:
     """Token ids of texts under a tokenizer that drops white space, so that every word between
     white space has its own ids.  Ids of words are kept, up to a bounded number of words."""
@@ -48,7 +61,7 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places = WordPlaces()
         self.ids = np.empty(0, dtype=np.uint32)
         self.starts = np.zeros(1, dtype=np.int64)
 
@@ -63,9 +76,9 @@ class WordTokens:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found])
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn_new(self) -> None:
+        words, self.places.new = self.places.new, []
         found = [self._ids(words[k : k + 512]) for k in range(0, len(words), 512)]
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
         self.ids = np.concatenate([self.ids, *[ids for ids, _ in found]])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([sizes for _, sizes in found]))])
 
@@ -79,16 +92,16 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        split = [self._words(t) for t in texts]
-        new = list({w for words in split for w in words if w not in self.places})
-        if len(self.places) + len(new) > CACHED_WORDS:
+        if len(self.places) > CACHED_WORDS:
             self._forget()
-            new = list({w for words in split for w in words})
-        if new:
-            self._learn(new)
+        found = []
+        for text in texts:
+            words = self._words(text)
+            found.append(np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words)))
+        if self.places.new:
+            self._learn_new()
         out = []
-        for words in split:
-            at = np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words))
+        for at in found:
             sizes = self.starts[at + 1] - self.starts[at]
             ends = np.cumsum(sizes)
             out.append(self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)])
