@@ -71,6 +71,17 @@ def phrase_places(lang: str, text: bytes) -> tuple[np.ndarray, np.ndarray, np.nd
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def packed(short: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as the gaps between them, low halves first: the high halves are nearly
+    all zero, which compresses well."""
+    return np.diff(short, prepend=np.uint32(0)).view(np.uint16).reshape(-1, 2).T.tobytes()
+
+
+def unpacked(part: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(part, dtype=np.uint16).reshape(2, -1).T)
+    return np.cumsum(gaps.view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def _hashes_by_range(ranges: int, enough: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The short hashes of all phrases, sorted; one that occurs more than ``enough`` times in a slice
     stands there that many times only, which decides as well whether its shard has enough."""
@@ -83,7 +94,7 @@ def _hashes_by_range(ranges: int, enough: int) -> Callable[[Iterator[pd.DataFram
                 if len(short) > enough:
                     short = np.concatenate((short[:enough], short[enough:][short[enough:] != short[:-enough]]))
                 cuts = np.searchsorted(short, np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**32 // ranges))
-                parts = [p.tobytes() for p in np.split(short, cuts)]
+                parts = [packed(p) for p in np.split(short, cuts)]
                 out = pd.DataFrame({"range": np.arange(ranges, dtype=np.int32), "shard": shard, "hashes": parts})
                 yield out[out["hashes"].str.len() > 0]
 
@@ -98,7 +109,7 @@ def _mine_range(ranges: int, enough: int) -> Callable[[pd.DataFrame], pd.DataFra
         first = int(rows["range"].iloc[0])
         bits = np.zeros(2**FILTER_BITS // ranges, dtype=bool)
         for _, parts in rows["hashes"].groupby(rows["shard"]):
-            short = np.sort(np.frombuffer(b"".join(parts), dtype=np.uint32))
+            short = np.sort(np.concatenate([unpacked(p) for p in parts]))
             frequent = short[enough - 1 :][short[enough - 1 :] == short[: len(short) - enough + 1]]
             bits[(frequent >> np.uint32(32 - FILTER_BITS)) - first * len(bits)] = True
         return pd.DataFrame({"range": [first], "bits": [np.packbits(bits).tobytes()]})
