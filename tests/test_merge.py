@@ -103,7 +103,7 @@ def test_merge_that_stops_changes_nothing(spark, monkeypatch):
     newer = raw_frame(spark, [(order, 5, 30.0, 1, 150.0, "10/3/2022 0:00", "Resolved", 4, 10, 2022)
                               for order in (1, 2, 3, 7, 20, 21)], file_id=2)
     with monkeypatch.context() as patch:
-        patch.setattr(store, "_publish", stop)  # the new files are written, the table has not moved to them
+        patch.setattr(store, "publish", stop)  # the new files are written, the table has not moved to them
         with pytest.raises(Stopped):
             load_clean(store, newer, files)
     assert sorted_rows(read_clean(store)) == before
