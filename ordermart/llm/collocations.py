@@ -149,12 +149,14 @@ def count_phrases(texts: DataFrame, min_count: int) -> DataFrame:
                 first = likely[first]
                 phrases = [b" ".join(text[s:e].split()).decode("utf-8", "replace")
                            for s, e in zip(starts[first].tolist(), ends[first].tolist())]
-                yield pd.DataFrame({"lang": lang, "phrase": phrases, "words": sizes[first], "count": counts})
-                yield pd.DataFrame({"lang": [lang], "phrase": [""], "words": [0], "count": [int((sizes == 1).sum())]})
-
-    counted = texts.mapInPandas(count, "lang string, phrase string, words int, count long")
-    return reliable_checkpoint(counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).filter(
-        (F.col("count") >= min_count) | (F.col("words") == 0)))
+                yield pd.DataFrame({"lang": lang, "phrase": phrases, "count": counts})
+                yield pd.DataFrame({"lang": [lang], "phrase": [""], "count": [int((sizes == 1).sum())]})
+
+    counted = texts.mapInPandas(count, "lang string, phrase string, count long")
+    found = counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).filter(
+        (F.col("count") >= min_count) | (F.col("phrase") == ""))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return reliable_checkpoint(found.select("lang", "phrase", words.alias("words"), "count"))
 
 
 def _with_count(cuts: DataFrame, part: str, name: str, counts: DataFrame, all_words: int) -> DataFrame:
