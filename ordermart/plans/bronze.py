@@ -61,20 +61,17 @@ def loaded_files(store: TableStore) -> DataFrame:
     filled by other means) are scanned.
     """
     loads = store.loads("bronze", BRONZE_TABLE)
-    listed = []
-    if store.exists("bronze", MANIFEST_TABLE):
-        manifest = store.read("bronze", MANIFEST_TABLE)
-        listed = [r[0] for r in manifest.select("load_id").distinct().collect()]
-    unlisted = sorted(set(loads) - set(listed))
+    if not store.exists("bronze", MANIFEST_TABLE):
+        return store.read("bronze", BRONZE_TABLE).select("file_id").distinct()
+    manifest = store.read("bronze", MANIFEST_TABLE)
+    unlisted = [r[0] for r in loads.join(manifest, "load_id", "left_anti").collect()]
     found = store.read_loads("bronze", BRONZE_TABLE, unlisted).select("file_id")
-    if listed:
-        found = found.union(manifest.filter((F.col("outcome") == "loaded") & F.col("load_id").isin(loads))
-                            .select("file_id"))
-    return found.distinct()
+    listed = manifest.filter(F.col("outcome") == "loaded").join(loads, "load_id", "left_semi")
+    return found.union(listed.select("file_id")).distinct()
 
 
 def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
-                report: RunReport | None = None) -> BronzeLoad:
+                report: RunReport | None = None, numbered: bool = False) -> BronzeLoad:
     """Append every acceptable landed file to the raw table.
 
     Header columns that the raw table lacks are added to it as text.  With
@@ -82,6 +79,7 @@ def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
     which makes the load safe to rerun after an interruption.  The manifest
     (each file loaded, rejected with its first conflict, or skipped) is
     written first, but it counts only once the load it names has taken effect.
+    With ``numbered`` the raw table also keeps first_line, the line on which a record begins.
     """
     report = report or RunReport("bronze")
     load_id = uuid.uuid4().hex
@@ -110,7 +108,8 @@ def load_landed(store: TableStore, lines: DataFrame, skip_loaded: bool = False,
         store.append(manifest, "bronze", MANIFEST_TABLE)
     mine = store.read("bronze", MANIFEST_TABLE).filter(F.col("load_id") == load_id)
     accepted = mine.filter(F.col("outcome") == "loaded").select("file_id")
-    rows = parsed.join(accepted, "file_id", "left_semi").select(*LANDED_NAMES, "file_id", *further.values())
+    rows = parsed.join(accepted, "file_id", "left_semi").select(
+        *LANDED_NAMES, "file_id", *further.values(), *([F.col("line_no").cast("bigint").alias("first_line")] if numbered else []))
     with report.stage("append"):
         added = store.append(report.watch("append", rows), "bronze", BRONZE_TABLE, load=load_id)
     report.collect_watched()

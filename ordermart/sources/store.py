@@ -104,10 +104,10 @@ class TableStore:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.table(self.name(layer, table)).drop(LOAD)
 
-    def loads(self, layer: str, table: str) -> list[str]:
-        """Ids of the loads that a table made by ``create`` or ``append`` holds."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()
-        return [r[0].split("=", 1)[1] for r in rows]
+    def loads(self, layer: str, table: str) -> DataFrame:
+        """Ids (load_id) of the loads that a table made by ``create`` or ``append`` holds."""
+        held = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}")
+        return held.select(F.split("partition", "=", 2)[1].alias("load_id"))
 
     def read_loads(self, layer: str, table: str, loads: list[str]) -> DataFrame:
         """Only the rows of the given loads; the others are not scanned."""
