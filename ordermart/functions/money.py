@@ -35,6 +35,14 @@ def line_amount(quantity: Column, price: Column, scale: int | None = 2) -> Colum
     return F.coalesce(*products, quantity.cast("double") * price)
 
 
+def exact_line_amount(quantity: Column, price: Column) -> Column:
+    """Units times price as a decimal, the price in its shortest form; an amount too large for it fails the query."""
+    value = F.coalesce(*[(quantity.cast("decimal(10,0)") * price.try_cast(t)).try_cast("decimal(38,17)") for t in PRICE_DECIMALS])
+    missing = quantity.isNotNull() & price.isNotNull() & value.isNull()
+    return F.when(missing, F.raise_error(F.concat(F.lit("line amount out of range for exact sums: "), quantity.cast("string"),
+                                                  F.lit(" x "), price.cast("string")))).otherwise(value)
+
+
 def money_sum(c: Column, scale: int = 2) -> Column:
     """Exact sum of a double column, rounded half up; NULL when all are NULL."""
     return F.round(F.sum(exact(c)), scale).cast("double")

@@ -25,6 +25,7 @@ from ordermart.functions import dates, money
 from ordermart.functions.logs import failed_step, failure_reason, run_line_fields
 from ordermart.plans.bronze import load_landed
 from ordermart.plans.silver import load_clean
+from ordermart.sources.csv_files import numbered_lines, text_lines
 from ordermart.sources.store import TableStore
 
 REVENUE_STATE = "monthly_revenue_state"
@@ -58,6 +59,21 @@ def ingest_landed(spark: SparkSession, source: str, schema, store: TableStore,
     return _run(_source(spark, source, schema, max_files), handle, checkpoint, "landed_to_raw")
 
 
+def ingest_folder(spark: SparkSession, path: str, store: TableStore, checkpoint: str,
+                  file_ids: DataFrame | None = None, max_files: int = 1000) -> StreamingQuery:
+    """Append CSV files to the raw table as they arrive under ``path``, each once, whatever their headers are.
+
+    A file is read whole within one micro-batch, so its lines always meet their header.  Columns that never arrived before are
+    added to the raw table while the stream runs.  The load manifest lists every file's outcome.  ``file_ids`` is that of
+    :func:`numbered_lines`; it has to list a file before the file arrives.
+    """
+    lines = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files).text(path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        load_landed(store, numbered_lines(batch, file_ids), skip_loaded=True)
+    return _run(text_lines(lines), handle, checkpoint, "csv_folder_to_raw")
+
+
 def maintain_clean(spark: SparkSession, source: str, schema, store: TableStore, files: DataFrame,
                    raw_columns: list[str], checkpoint: str, max_files: int = 1) -> StreamingQuery:
     """Clean each batch of arriving raw rows and merge it into the clean table."""
