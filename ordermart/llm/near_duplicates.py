@@ -79,7 +79,8 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 else:
                     rows.append((0, None, None, None, None))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_x", "set_s", "signature", "bands"])
-            out.insert(0, "doc_id", batch["doc_id"].iloc[first : first + len(raws)].to_numpy())
+            for name in ("text_key", "doc_id"):
+                out.insert(0, name, batch[name].iloc[first : first + len(raws)].to_numpy())
             yield out
 
 
@@ -87,7 +88,7 @@ def _confirm_block(threshold: float):
     """Links that join up the documents of one group of candidates."""
 
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, sides = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
+        ids, sides = rows["set_id"].to_numpy(), rows["block"].to_numpy()
         across = rows["low"].iloc[0] != rows["high"].iloc[0]
         sets: list[np.ndarray] = []
         for _, raws in slices(rows["text"].tolist()):
@@ -123,47 +124,52 @@ def _confirm_block(threshold: float):
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    ``docs`` needs doc_id and text; other columns are ignored.  Returns one row per input row:
+    ``docs`` needs doc_id, of any type that can be ordered, and text; other columns are ignored.  Returns one row per input row:
     doc_id, n_shingles (size of its set of five-word shingles), component_id (the smallest
     doc_id that links lead to, itself included) and kept (true for that document).  A text of
     fewer than five words is one shingle; NULL, empty and blank texts have none and link with
-    nothing.  A row without doc_id joins a group of equal texts but never represents one that
-    has an id.
+    nothing.  Rows that share a doc_id are documents of their own.  A row without doc_id joins a group but
+    never represents one that has an id; a group without any id has a NULL component_id.
 
     Equal sets are first reduced to one document, by an aggregate that combines before the
     shuffle.  Large groups of candidates are dealt out as pairs of blocks of a few hundred
     documents, each of which returns only links that join up documents, never all its pairs.
     """
     send_package(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
-    sketches = reliable_checkpoint(texts.mapInPandas(
-        _sketch, "doc_id long, n_shingles long, set_x long, set_s long, signature binary, bands array<long>"))
+    id_type = docs.schema["doc_id"].dataType
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    # As text, ids keep all their digits in batches that hold a NULL.
+    sketches = reliable_checkpoint(texts.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        _sketch, "doc_id string, text_key long, n_shingles long, set_x long, set_s long, signature binary, bands array<long>").withColumn(
+        "doc_id", F.col("doc_id").cast(id_type)))
     same = ["set_x", "set_s", "n_shingles"]
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key"))
     sets = reliable_checkpoint(sketches.filter("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
-        F.first("signature").alias("signature"), F.first("bands").alias("bands")))
+        smallest.alias("first"), F.count("*").alias("copies"), F.first("signature").alias("signature"),
+        F.first("bands").alias("bands")).withColumn("set_id", F.monotonically_increasing_id()))
 
-    member = sets.filter("first_id is not null").select(
-        F.col("first_id").alias("doc_id"), F.posexplode("bands").alias("band", "bucket"))
+    member = sets.select("set_id", F.posexplode("bands").alias("band", "bucket"))
     buckets = member.groupBy("band", "bucket").agg(
-        F.count("*").alias("size"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members")).filter("size > 1")
+        F.count("*").alias("size"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members")).filter("size > 1")
     first = F.min(F.struct("band", "bucket")).alias("first")  # bands with the same documents are looked at once
     buckets = buckets.groupBy("size", "members").agg(first).select("size", "first.*")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     candidates = reliable_checkpoint(member.join(buckets, ["band", "bucket"]).select(
-        "band", "bucket", "doc_id", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block")))
-    wanted = candidates.select("doc_id").distinct().join(
-        sets.select(F.col("first_id").alias("doc_id"), "signature", "bands"), "doc_id")
-    wanted = wanted.join(texts, "doc_id").dropDuplicates(["doc_id"])
-    dealt = candidates.join(wanted, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("band", "bucket", "doc_id", "block", F.least("block", "other").alias("low"),
+        "band", "bucket", "set_id", blocks.alias("blocks"), F.pmod(F.xxhash64("set_id"), blocks).cast("int").alias("block")))
+    wanted = candidates.select("set_id").distinct().join(
+        sets.select("set_id", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_text"), "signature", "bands"), "set_id")
+    wanted = wanted.join(texts, F.col("first_id").eqNullSafe(F.col("doc_id")) & (F.col("first_text") == F.col("text_key")))
+    wanted = wanted.select("set_id", "signature", "bands", "text").dropDuplicates(["set_id"])
+    dealt = candidates.join(wanted, "set_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("band", "bucket", "set_id", "block", F.least("block", "other").alias("low"),
                          F.greatest("block", "other").alias("high"), "signature", "bands", "text")
     links = dealt.groupBy("band", "bucket", "low", "high").applyInPandas(_confirm_block(threshold), "a long, b long")
 
-    groups = connected_components(links)
-    labelled = sets.filter("copies > 1 or first_id is not null").join(
-        groups, sets["first_id"] == groups["node"], "left").select(
-        *same, F.coalesce("component", "first_id").alias("component"))
+    groups = reliable_checkpoint(connected_components(links).join(sets.select(F.col("set_id").alias("node"), "first"), "node"))
+    named = groups.join(groups.groupBy("component").agg(F.min("first").alias("least")), "component").select(
+        F.col("node").alias("set_id"), "least")
+    labelled = sets.join(named, "set_id", "left").filter("copies > 1 or least is not null").select(
+        *same, F.coalesce("least", "first")["doc_id"].alias("component"))
     return sketches.join(labelled, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -1,7 +1,7 @@
 """Personal data in texts: fixed recognisers, and identifiers found by their context.
 
 E-mail and network addresses, card and phone numbers are recognised by their form.  They are also
-the seeds of a bootstrap: the words before them become patterns, patterns are scored by how
+the seeds of a bootstrap, as are long hexadecimal keys: the words before them become patterns, patterns are scored by how
 many of the identifiers they precede are known, and identifiers after high-scoring patterns
 become known in turn.  All work is done by built-in functions.
 """
@@ -27,13 +27,22 @@ FORMS = {
     "other": r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]*+[0-9])[A-Za-z0-9](?:[A-Za-z0-9@._+-]*[A-Za-z0-9])?",
 }
 
-CONTEXT_CHARS = 80
+# A secret key by its form; it only counts where its context is trusted.
+KEY_FORM = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{32,}$"
+
+CONTEXT_CHARS = 80  # read before a match, or all of it where that holds no two whole words
 CONTEXT_WORDS = 2
 ROUNDS = 3
 MIN_SEEDS = 5
 MIN_SCORE = 0.8
 
 
+def _context(gap: Column) -> Column:
+    """The end of the text before a match, with at least two whole words if it has them."""
+    near = F.right(gap, F.lit(CONTEXT_CHARS))
+    return F.when(near.rlike(r"\s\S+\s+\S+\s*$"), near).otherwise(gap)
+
+
 def _found(kind: str) -> Column:
     """Matches of one form in ``text``, each with the length of the text between it and the match
     before, and with the end of that text."""
@@ -42,7 +51,7 @@ def _found(kind: str) -> Column:
     matches = F.zip_with(
         F.regexp_extract_all("text", form, F.lit(0)), F.split("text", FORMS[kind]),
         lambda value, gap: F.struct(F.lit(kind).alias("kind"), value.alias("value"), F.length(gap).alias("gap"),
-                                    F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")))
+                                    _context(gap).alias("before")))
     return F.when(present, F.filter(matches, lambda m: m["value"].isNotNull()))
 
 
@@ -66,7 +75,7 @@ def located_matches(texts: DataFrame) -> DataFrame:
     """(text_key, kind, value, pattern, begins, ends) of all matches of all forms that hold up.
 
     ``texts`` has text_key and text.  Positions are code points, the end exclusive; the pattern is
-    the last two words before the match.
+    the last two words before the match, or more if it takes more to reach one with a letter.
     """
     found = texts.select("text_key", F.array(*[_found(k) for k in FORMS]).alias("found")).select(
         "text_key", F.flatten(F.filter("found", lambda f: f.isNotNull())).alias("found")).filter(F.size("found") > 0)
@@ -76,9 +85,10 @@ def located_matches(texts: DataFrame) -> DataFrame:
     size = F.length("match.value")
     placed = found.withColumn("ends", F.sum(F.col("match.gap") + size).over(in_text))
     words = F.filter(F.split(F.lower("match.before"), r"\s+"), lambda w: w != "")
-    return placed.filter(_valid(F.col("match.kind"), F.col("match.value"))).select(
-        "text_key", "match.kind", "match.value",
-        F.array_join(F.slice(words, F.greatest(F.size(words) - CONTEXT_WORDS + 1, F.lit(1)), F.lit(CONTEXT_WORDS)), " ").alias("pattern"),
+    placed = placed.filter(_valid(F.col("match.kind"), F.col("match.value"))).withColumn("words", F.reverse(words))
+    length = F.greatest(F.lit(CONTEXT_WORDS), F.array_position(F.transform("words", lambda w: w.rlike(r"\p{L}")), F.lit(True)).cast("int"))
+    return placed.select(
+        "text_key", "match.kind", "match.value", F.array_join(F.reverse(F.slice("words", F.lit(1), length)), " ").alias("pattern"),
         (F.col("ends") - size).alias("begins"), "ends")
 
 
@@ -121,7 +131,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     others = located.filter("kind = 'other'").join(base, "text_key", "left").filter(~F.coalesce(
         F.exists("base", lambda b: (b["begins"] < F.col("ends")) & (b["ends"] > F.col("begins"))), F.lit(False))).drop("base")
     patterns = trusted_patterns(located.filter("kind <> 'other'").select("pattern", "value", F.lit(True).alias("seed")).union(
-        others.select("pattern", "value", F.lit(False))))
+        others.select("pattern", "value", F.col("value").rlike(KEY_FORM))))
     added = others.join(patterns, "pattern", "left_semi").groupBy("text_key").agg(F.collect_list(span).alias("added"))
     spans = reliable_checkpoint(base.join(added, "text_key", "full")).withColumnRenamed("text_key", "spans_key")
     none = F.array().cast(spans.schema["base"].dataType)

@@ -6,7 +6,7 @@ other than space and the control characters tab to carriage return.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.session import reliable_checkpoint
@@ -23,7 +23,7 @@ MAX_REPEAT_PERCENT = 50
 MEASURES = {"symbol_share": (0.9, 4, 0.001), "repeat_share": (0.99, 2, 0.05), "dup_line_share": (0.99, 2, 0.05),
             "mean_word_chars": (0.9, 4, 0.1)}
 SKETCH_SIZE = 2000  # ranks are then exact to about 0.2%
-MIN_GROUP = 200
+STEADY_DOCUMENTS = 30  # a group of this size decides half of its limits itself
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -72,9 +72,9 @@ def usual_limits(measures: DataFrame) -> DataFrame:
     """Per language and source, the highest usual value of each measure: a high quantile
     plus a multiple of its distance from the median.
 
-    Quantiles come from one KLL sketch per group and measure.  Where a group has fewer than
-    200 documents, its language's merged sketches decide, and where those cover fewer, the
-    merged sketches of all documents.
+    Quantiles come from one KLL sketch per group and measure.  Few documents say little about what is usual, so a
+    group's limit is averaged with that of its language, which counts as much as 30 documents, and the language's
+    likewise with that of all documents.  Both come from merged sketches.
     """
     sketches = reliable_checkpoint(measures.groupBy("lang", "source").agg(
         F.count("*").alias("size"), *[F.kll_sketch_agg_double(m, SKETCH_SIZE).alias(m) for m in MEASURES]))
@@ -86,14 +86,18 @@ def usual_limits(measures: DataFrame) -> DataFrame:
         for measure, (usual, times, least) in MEASURES.items():
             middle, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.5, usual))
             limits.append((high + times * F.greatest(high - middle, F.lit(least))).alias(measure))
-        enough = (F.col("size") >= MIN_GROUP) | F.lit(not keys)
-        return merged.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.when(enough, F.struct(*limits)).alias(name))
+        return merged.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.struct("size", *limits).alias(name))
+
+    def averaged(name: str, wider: str) -> Column:
+        size = F.col(name)["size"]
+        return F.struct(size.alias("size"), *[
+            ((size * F.col(name)[m] + STEADY_DOCUMENTS * F.col(wider)[m]) / (size + STEADY_DOCUMENTS)).alias(m) for m in MEASURES])
 
     return (level("own", "lang", "source")
             .join(level("language", "lang"), F.col("own_lang").eqNullSafe(F.col("language_lang")), "left")
             .join(F.broadcast(level("overall")), F.lit(True), "left")
-            .select(F.col("own_lang").alias("lang"), F.col("own_source").alias("source"),
-                    F.coalesce("own", "language", "overall").alias("limits")))
+            .withColumn("language", averaged("language", "overall"))
+            .select(F.col("own_lang").alias("lang"), F.col("own_source").alias("source"), averaged("own", "language").alias("limits")))
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:

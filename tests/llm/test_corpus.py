@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ordermart.llm.decontamination import find_benchmark_items, tile
+from ordermart.llm.labelled import labelled_sample
 from ordermart.llm.line_dedup import remove_repeated_lines
 from ordermart.llm.main_text import extract_main_text, page_blocks, suffix_classes
 from ordermart.llm.near_duplicates import near_duplicate_groups
@@ -315,3 +316,37 @@ def test_pipeline_stages(spark, mid_dir):
     assert counts == sorted(counts, reverse=True) and counts[-1] > counts[0] / 2
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, mid_dir)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_near_copies_of_texts_that_share_an_id(spark):
+    draw = random.Random(21)
+    one, other = prose(draw, 200), prose(draw, 200)
+    docs = [(5, one), (5, other), (9, other + " more"), (2**60 + 1, one + " more"), (None, other + " end")]
+    rows = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [r["component_id"] for r in rows] == [5] * 5
+    named = near_duplicate_groups(spark.createDataFrame([("b", one), ("a", one + " more"), ("c", other)], "doc_id string, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in named.collect()} == {"a": "a", "b": "a", "c": "c"}
+
+
+def test_labelled_sample_is_bounded_where_ids_repeat(spark):
+    docs = spark.range(3000).selectExpr("id % 3 as doc_id", "concat('text ', id) as text")
+    labels = spark.createDataFrame([(0, 1), (0, 0), (1, 1), (2, None)], "doc_id long, toxic int")
+    assert sorted(r["doc_id"] for r in labelled_sample(docs, labels, "toxic", 10).collect()) == [0, 1]
+
+
+def test_quality_limits_change_gradually_with_group_size(spark):
+    draw = random.Random(22)
+    kept = {}
+    for size in (1, 199, 201):
+        rows = [(i, prose(draw, 60), "en", "prose") for i in range(400)]
+        rows += [(1000 + i, "| ".join(prose(draw, 60).split()), "en", "tables") for i in range(size)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        kept[size] = apply_quality_rules(docs).filter("doc_id >= 1000 and kept").count()
+    assert kept == {1: 0, 199: 199, 201: 201}
+
+
+def test_keys_are_found_by_their_context(spark):
+    """Made-up keys in lines of settings."""
+    texts = [f'the token = "{hashlib.sha1(str(i).encode()).hexdigest()}"' for i in range(20)] + ['his token = "abc123-x"', 'volume = "7b"', "0123456789abcdef" * 3]
+    rows = {r["doc_id"]: r["spans"] for r in find_personal_data(frame(spark, texts)).collect()}
+    assert rows[0] == "other:13:53" and rows[20] == "other:13:21" and rows[21] == rows[22] == ""
