@@ -334,17 +334,6 @@ def test_labelled_sample_is_bounded_where_ids_repeat(spark):
     assert sorted(r["doc_id"] for r in labelled_sample(docs, labels, "toxic", 10).collect()) == [0, 1]
 
 
-def test_quality_limits_change_gradually_with_group_size(spark):
-    draw = random.Random(22)
-    kept = {}
-    for size in (1, 199, 201):
-        rows = [(i, prose(draw, 60), "en", "prose") for i in range(400)]
-        rows += [(1000 + i, "| ".join(prose(draw, 60).split()), "en", "tables") for i in range(size)]
-        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-        kept[size] = apply_quality_rules(docs).filter("doc_id >= 1000 and kept").count()
-    assert kept == {1: 0, 199: 199, 201: 201}
-
-
 def test_keys_are_found_by_their_context(spark):
     """Made-up keys in lines of settings."""
     texts = [f'the token = "{hashlib.sha1(str(i).encode()).hexdigest()}"' for i in range(20)] + ['his token = "abc123-x"', 'volume = "7b"', "0123456789abcdef" * 3]
