@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from ordermart.functions import dates, money
 from ordermart.functions.logs import failed_step, failure_reason, run_line_fields
@@ -92,11 +93,13 @@ def _state(store: TableStore) -> DataFrame:
 
 
 def apply_revenue_batch(store: TableStore, batch: DataFrame, batch_id: int,
-                        lateness_days: int = 30) -> None:
+                        lateness_days: int = 30, arrival: str | None = None) -> None:
     """Fold one batch of raw rows into the monthly revenue state.
 
-    The watermark left by earlier batches is their latest event date minus
+    The watermark left by earlier arrivals is their latest event date minus
     ``lateness_days``; a row is late when its month ends at or before it.
+    A batch is one arrival, unless the integer column ``arrival`` numbers several
+    in their order: the result is then that of one batch for each of them.
     Months whose end falls behind the new watermark are closed: they take
     no more revenue, only late counts.  The state is one small table
     (a row per month plus a watermark row) replaced atomically per batch.
@@ -108,21 +111,24 @@ def apply_revenue_batch(store: TableStore, batch: DataFrame, batch_id: int,
     prev_max = meta.max_event if meta is not None else None
     event = dates.order_date(F.col("ORDERDATE"), batch.schema["ORDERDATE"].dataType)
     rows = (batch.filter(F.col("ORDERNUMBER").isNotNull())
-            .select(event.alias("event"),
+            .select(event.alias("event"), (F.col(arrival) if arrival else F.lit(0)).alias("arrival"),
                     money.line_amount(F.col("QUANTITYORDERED"), F.col("PRICEEACH")).alias("amount"))
             .filter(F.col("event").isNotNull())
-            .withColumn("month", F.trunc("event", "month"))).persist()
+            .withColumn("month", F.trunc("event", "month")))
+    # A month's rows in one arrival are late together, so a row for each is enough from here on.
+    arrived = rows.groupBy("arrival", "month").agg(
+        F.sum(money.exact(F.col("amount"))).cast("decimal(38,10)").alias("revenue"),
+        F.count("*").alias("lines"), F.max("event").alias("latest")).persist()
     month_end = F.add_months(F.col("month"), 1)
-    if prev_max is not None:
-        late = month_end <= F.lit(prev_max - dt.timedelta(days=lateness_days))
-    else:
-        late = F.lit(False)
-    batch_max = rows.agg(F.max("event")).first()[0]
+    earlier = Window.orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.max("latest").over(earlier), F.lit(prev_max).cast("date"))
+    judged = arrived.withColumn("late", F.coalesce(month_end <= F.date_sub(seen, lateness_days), F.lit(False)))
+    batch_max = arrived.agg(F.max("latest")).first()[0]
     new_max = max([d for d in (prev_max, batch_max) if d is not None], default=None)
-    agg = rows.groupBy("month").agg(
-        F.sum(F.when(~late, money.exact(F.col("amount")))).cast("decimal(38,10)").alias("revenue"),
-        F.count(F.when(~late, 1)).alias("kept_lines"),
-        F.count(F.when(late, 1)).alias("late_lines"))
+    agg = judged.groupBy("month").agg(
+        F.sum(F.when(~F.col("late"), F.col("revenue"))).cast("decimal(38,10)").alias("revenue"),
+        F.coalesce(F.sum(F.when(~F.col("late"), F.col("lines"))), F.lit(0)).alias("kept_lines"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("lines"))), F.lit(0)).alias("late_lines"))
     months = state.filter(F.col("month").isNotNull()).select(
         "month", "revenue", "kept_lines", "late_lines", "closed")
     merged = months.unionByName(agg.withColumn("closed", F.lit(False))).groupBy("month").agg(
@@ -138,14 +144,14 @@ def apply_revenue_batch(store: TableStore, batch: DataFrame, batch_id: int,
     marker = store.spark.createDataFrame([(None, None, None, None, None, new_max, batch_id)],
                                          REVENUE_STATE_SCHEMA)
     store.replace(merged.unionByName(marker), "gold", REVENUE_STATE)
-    rows.unpersist()
+    arrived.unpersist()
 
 
 def monthly_revenue(spark: SparkSession, source: str, schema, store: TableStore, checkpoint: str,
-                    lateness_days: int = 30, max_files: int = 1) -> StreamingQuery:
-    """Maintain monthly revenue from arriving raw rows with a lateness allowance."""
+                    lateness_days: int = 30, max_files: int = 1, arrival: str | None = None) -> StreamingQuery:
+    """Maintain monthly revenue from arriving raw rows with a lateness allowance; see :func:`apply_revenue_batch`."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_revenue_batch(store, batch, batch_id, lateness_days)
+        apply_revenue_batch(store, batch, batch_id, lateness_days, arrival)
     return _run(_source(spark, source, schema, max_files), handle, checkpoint, "monthly_revenue")
 
 

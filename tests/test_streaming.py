@@ -69,6 +69,15 @@ def test_revenue_batches_match_replay_and_ignore_repeats(spark):
     assert any(late for _, _, late in want.values())
 
 
+def test_revenue_batch_of_many_arrivals_equals_one_batch_each(spark):
+    store = TableStore(spark, new_workspace(spark, "test-revenue-arrivals"))
+    frames = [batch_frame(spark, lines, i) for i, lines in enumerate(BATCHES)]
+    jobs.apply_revenue_batch(store, frames[1].union(frames[0]), 0, arrival="file_id")
+    jobs.apply_revenue_batch(store, frames[2].union(frames[3]), 1, arrival="file_id")
+    got = {r.month: (r.revenue, r.kept_lines, r.late_lines) for r in jobs.revenue_result(store).collect()}
+    assert got == brute_force(BATCHES)
+
+
 def test_alerts_once_per_run_across_batches(spark):
     store = TableStore(spark, new_workspace(spark, "test-alerts"))
     # Made-up console lines of two runs split across three batches.
