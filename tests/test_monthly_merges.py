@@ -90,6 +90,16 @@ def test_stopped_merge_changes_nothing_and_cleanup_spares_readers(spark):
     assert table.clean_up("2024-06-01", retention_days=90) == (after, after)
 
 
+def test_corrections_of_all_ages_rewrite_no_old_bucket(spark):
+    table = RangedTable(TableStore(spark, new_workspace(spark, "ranged")), "silver", "corrected", ["k"], bucket_rows=50)
+    table.create(spark.range(400).select(F.col("id").alias("k"), F.lit("a").alias("v")), 400)
+    first = dict(table.current.buckets)
+    merge = table.merge(spark.range(0, 440, 40).select(F.col("id").alias("k"), F.lit("b").alias("v")))
+    assert (merge.source_keys, merge.rows_gained, merge.buckets_rewritten) == (11, 1, 1) and len(merge.touched) == len(first)
+    assert {n: b.folder for n, b in table.current.buckets.items() if n in first} == {n: b.folder for n, b in first.items()}
+    assert table.read().count() == 401 and table.read().filter("v = 'b'").count() == 11
+
+
 def test_monthly_merges_equal_one_load(spark, small_dir):
     table, batches, months = merges.start_and_batches(spark, small_dir, "months")
     for _ in merges.merge_months(table, batches, months):
