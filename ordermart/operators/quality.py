@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ordermart.functions import dates, money, status
+from ordermart.sources.tables import dealt_by_key
 
 
 def _amount_gap(reported: Column, computed: Column) -> Column:
@@ -76,12 +78,20 @@ def _content(df: DataFrame, exclude=("file_id",)) -> Column:
 
 
 def conflicting_keys(raw: DataFrame) -> DataFrame:
-    """(order, line) keys arriving in more than one version (file id ignored)."""
-    keyed = raw.filter(F.col("ORDERNUMBER").isNotNull())
-    return (keyed.groupBy("ORDERNUMBER", "ORDERLINENUMBER").agg(
+    """(order, line) keys arriving in more than one version (file id ignored).
+
+    The rows of a key are brought together once.  The first row of each version and that of each file
+    are then marked and counted, which takes sorted rows but no table of all distinct ones in memory.
+    """
+    keys = ["ORDERNUMBER", "ORDERLINENUMBER"]
+    keyed = dealt_by_key(raw.filter(F.col("ORDERNUMBER").isNotNull()), keys, raw.count())
+    content = [c for c in raw.columns if c not in (*keys, "file_id")]
+    of_version = F.row_number().over(Window.partitionBy(*keys, *content).orderBy("file_id"))
+    of_file = F.row_number().over(Window.partitionBy(*keys, "file_id").orderBy(*keys))
+    return (keyed.select(*keys, of_version.alias("of_version"), of_file.alias("of_file")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(_content(keyed)).alias("versions"),
-        F.count_distinct("file_id").alias("file_count"))
+        F.count_if(F.col("of_version") == 1).alias("versions"),
+        F.count_if(F.col("of_file") == 1).alias("file_count"))
         .filter(F.col("versions") > 1))
 
 
