@@ -31,6 +31,7 @@ LONGEST = 3
 SHARDS = 3
 FILTER_BITS = 27
 SLICE_BYTES = 4_000_000
+HASHED_BYTES = 1_000_000
 RANGE_BYTES = 32_000_000  # of text, for each range of hashes that one task mines
 COMMON_SHARE = 10_000  # parts that make up more than a 10,000th of all words are looked up by broadcast
 NO_LANGUAGE = "und"
@@ -53,22 +54,33 @@ def _slices(batch: pd.DataFrame) -> Iterator[tuple[str, bytes]]:
         yield lang, b"\n".join(held)
 
 
-def phrase_places(lang: str, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every phrase of one to three words within a piece of ``text``: hash, start, end and number of words."""
-    words, _ = hash_words([text])
+def _word_hashes(text: bytes) -> np.ndarray:
+    """Hashes of the words of ``text``, taken a megabyte or a longer line at a time: hashing needs about fifty
+    times the memory of its text."""
+    found, begin = [np.empty(0, dtype=np.uint64)], 0
+    while begin < len(text):
+        end = text.find(b"\n", begin + HASHED_BYTES)
+        end = len(text) if end < 0 else end
+        found.append(hash_words([text[begin:end]])[0])
+        begin = end
+    return np.concatenate(found)
+
+
+def phrase_places(lang: str, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every phrase within a piece of ``text``, first those of one word, then of two and three: hash, start and end."""
+    words = _word_hashes(text)
     letters = np.frombuffer(b" " + text + b" ", dtype=np.uint8)
     space = (letters == 32) | (letters == 10)
-    change = np.flatnonzero(space[1:] != space[:-1])
+    change = np.flatnonzero(space[1:] != space[:-1]).astype(np.int32)
     starts, ends = change[0::2], change[1::2]
-    piece = np.searchsorted(np.flatnonzero(letters[1:] == 10), starts)
+    piece = np.searchsorted(np.flatnonzero(letters[1:] == 10).astype(np.int32), starts).astype(np.int32)
+    del letters, space
     total = np.full(len(words), zlib.crc32(lang.encode()), dtype=np.uint64)
-    found = []
     for size in range(1, LONGEST + 1):
         count = max(len(words) - size + 1, 0)
         total = mix(total[:count] + words[size - 1 :])
         whole = piece[:count] == piece[size - 1 :]
-        found.append((total[whole], starts[:count][whole], ends[size - 1 :][whole], np.full(int(whole.sum()), size)))
-    return tuple(np.concatenate(column) for column in zip(*found))
+        yield total[whole], starts[:count][whole], ends[size - 1 :][whole]
 
 
 def packed(short: np.ndarray) -> bytes:
@@ -90,7 +102,8 @@ def _hashes_by_range(ranges: int, enough: int) -> Callable[[Iterator[pd.DataFram
         shard = TaskContext.get().partitionId() % SHARDS
         for batch in batches:
             for lang, text in _slices(batch):
-                short = np.sort((phrase_places(lang, text)[0] >> np.uint64(32)).astype(np.uint32))
+                short = np.sort(np.concatenate(
+                    [(hashes >> np.uint64(32)).astype(np.uint32) for hashes, _, _ in phrase_places(lang, text)]))
                 if len(short) > enough:
                     short = np.concatenate((short[:enough], short[enough:][short[enough:] != short[:-enough]]))
                 cuts = np.searchsorted(short, np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**32 // ranges))
@@ -142,15 +155,18 @@ def count_phrases(texts: DataFrame, min_count: int) -> DataFrame:
         bits = np.frombuffer(chosen.value, dtype=np.uint8)
         for batch in batches:
             for lang, text in _slices(batch):
-                hashes, starts, ends, sizes = phrase_places(lang, text)
-                at = hashes >> np.uint64(64 - FILTER_BITS)
-                likely = np.flatnonzero(bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1)
-                _, first, counts = np.unique(hashes[likely], return_index=True, return_counts=True)
-                first = likely[first]
-                phrases = [b" ".join(text[s:e].split()).decode("utf-8", "replace")
-                           for s, e in zip(starts[first].tolist(), ends[first].tolist())]
-                yield pd.DataFrame({"lang": lang, "phrase": phrases, "count": counts})
-                yield pd.DataFrame({"lang": [lang], "phrase": [""], "count": [int((sizes == 1).sum())]})
+                for size, (hashes, starts, ends) in enumerate(phrase_places(lang, text), 1):
+                    if size == 1:
+                        yield pd.DataFrame({"lang": [lang], "phrase": [""], "count": [len(hashes)]})
+                    at = hashes >> np.uint64(64 - FILTER_BITS)
+                    likely = np.flatnonzero(bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1)
+                    _, first, counts = np.unique(hashes[likely], return_index=True, return_counts=True)
+                    if not len(first):
+                        continue
+                    first = likely[first]
+                    phrases = [b" ".join(text[s:e].split()).decode("utf-8", "replace")
+                               for s, e in zip(starts[first].tolist(), ends[first].tolist())]
+                    yield pd.DataFrame({"lang": lang, "phrase": phrases, "count": counts})
 
     counted = texts.mapInPandas(count, "lang string, phrase string, count long")
     found = counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).filter(

@@ -6,11 +6,12 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
 
-from ordermart.llm.collocations import mine_collocations
+from ordermart.llm.collocations import SLICE_BYTES, mine_collocations, phrase_places
 from ordermart.llm.phrase_fingerprints import add_phrases, fingerprint_documents
 from ordermart.llm.spelling_variants import count_words, group_spellings, near_pairs
 
@@ -60,6 +61,19 @@ def test_collocations_equal_plain_counts(spark):
     assert mine_collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_of_a_slice_need_little_memory():
+    line = b" ".join(b"word%d" % (i % 977) for i in range(2_000)) + b"\n"
+    text = line * (SLICE_BYTES // len(line))
+    places = phrase_places("en", text[: len(line)])  # tables that all slices share are made here
+    assert [len(found[0]) for found in places] == [2_000, 1_999, 1_998]
+    tracemalloc.start()
+    for _ in phrase_places("en", text):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * len(text)
+
+
 def one_edit(a: str, b: str) -> bool:
     a, b = sorted((a, b), key=len)
     if len(a) == len(b):
