@@ -38,6 +38,23 @@ def test_null_line_matches_only_null_safely(spark):
     assert upsert(clean, clean, list(CLEAN_KEYS), null_safe=False).count() == 10
 
 
+def test_merge_by_held_keys_equals_merge_by_all_keys(spark):
+    target = spark.createDataFrame([(1, None, "a"), (1, 2, "b"), (3, 1, "c")], "o int, l int, v string")
+    source = spark.createDataFrame([(1, None, "x"), (3, 1, "y"), (4, 1, "z")], "o int, l int, v string")
+    held = spark.createDataFrame([(1, None), (3, 1)], "o int, l int")
+    merged = upsert(target, source, ["o", "l"], held=held)
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, upsert(target, source, ["o", "l"]).collect()))
+    assert merged.count() == 4
+
+
+def test_partitioned_writes_leave_rows_in_their_tasks(spark):
+    store = TableStore(spark, new_workspace(spark, "test-written"))
+    store.create_partitioned(spark.range(0, 30, 1, 3).selectExpr("id", "cast(id % 2 as int) AS part"), "silver", "t", "part")
+    files = [f.rsplit("/", 2)[1] for f in store.read("silver", "t").inputFiles()]
+    assert sorted(files) == ["part=0"] * 3 + ["part=1"] * 3
+    assert sorted(r.id for r in store.read("silver", "t").collect()) == list(range(30))
+
+
 def test_duplicate_source_keys_rejected(spark):
     df = spark.createDataFrame([(1, 1), (1, 1)], "numero_pedido bigint, numero_linha_pedido int")
     try:
