@@ -63,6 +63,19 @@ def top_months_by_orders(clean: DataFrame) -> DataFrame:
                      F.col("mes").asc_nulls_last()))
 
 
+def top_months_of_table(clean: DataFrame) -> DataFrame:
+    """:func:`top_months_by_orders` of a stored table, which is read twice.
+
+    Counting orders apart from the sums moves only the orders of each month between tasks, and no partial sums
+    of every order.
+    """
+    orders = clean.select("ano", "mes", ORDER).distinct().groupBy("ano", "mes").agg(F.count(ORDER).alias("top_pedidos"))
+    sums = clean.groupBy(F.col("ano").alias("_ano"), F.col("mes").alias("_mes")).agg(revenue(), units(), non_null_lines())
+    same = F.col("ano").eqNullSafe(F.col("_ano")) & F.col("mes").eqNullSafe(F.col("_mes"))
+    return orders.join(sums, same).drop("_ano", "_mes").orderBy(
+        F.col("top_pedidos").desc(), F.col("ano").asc_nulls_last(), F.col("mes").asc_nulls_last())
+
+
 # Prototype marts.
 
 def sales_by_month(clean: DataFrame) -> DataFrame:

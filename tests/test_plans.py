@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ordermart.operators import marts
 from ordermart.plans import gold, quality, silver
 from conftest import data_dir
 
@@ -35,6 +36,18 @@ def test_dedup_limits_each_key_before_the_shuffle(spark):
     assert any(line.rstrip().endswith("row_number(), 1, Final") for line in limits)
 
 
+def test_monthly_orders_of_a_table_are_counted_without_partial_sums(spark):
+    lines = spark.createDataFrame(
+        [(2021, 1, 7, 1, 2, 1.5), (2021, 1, 7, None, 1, None), (2021, 1, 8, 1, None, 2.5), (2021, 2, 7, 2, 3, 1.0), (None, None, 9, 1, 1, 0.5)],
+        "ano int, mes int, numero_pedido bigint, numero_linha_pedido int, quantidade_pedida int, vendas_calculado double")
+    found = marts.top_months_of_table(lines)
+    assert found.columns == marts.top_months_by_orders(lines).columns
+    assert found.collect() == marts.top_months_by_orders(lines).collect()
+    build, _ = gold.PIPELINE_MARTS["top_months_by_orders"]
+    by_order = [line for line in plan_text(build(lines)).splitlines() if "Aggregate(keys=[" in line and "numero_pedido" in line.split("]")[0]]
+    assert by_order and not any("sum(" in line for line in by_order)
+
+
 def test_merge_reads_only_touched_buckets(spark):
     from pyspark.sql import functions as F
 
