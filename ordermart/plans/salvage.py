@@ -64,5 +64,5 @@ def salvage_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     load_landed(store, lines, skip_loaded=True)
     table = ranged_clean_table(store, clean_table(store.read("bronze", BRONZE_TABLE), files))
     changes = salvage(store, table, lines, files)
-    refresh_marts(store)
+    refresh_marts(store, merged=True)
     return changes

@@ -64,6 +64,24 @@ def test_merges_touch_only_their_ranges_and_keep_marts_current(spark):
     assert rows(table.read()) == rows(expected.filter("numero_pedido <> 7"))
 
 
+def test_marts_of_a_merged_table_leave_out_replaced_rows_once(spark, monkeypatch):
+    draw, plans, replace = random.Random(4), [], TableStore.replace
+    store = TableStore(spark, new_workspace(spark, "merged-marts"))
+    table = RangedTable(store, "silver", "order_lines_clean", KEYS, bucket_rows=100)
+    table.create(made_up_lines(spark, draw, range(50), 300), 300)
+    table.merge(made_up_lines(spark, draw, range(20), 20))
+
+    def watched(self, df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        replace(self, df, *args)
+
+    monkeypatch.setattr(TableStore, "replace", watched)
+    gold.refresh_marts(store, merged=True)
+    assert len(plans) == 3 and not any("LeftAnti" in plan for plan in plans)
+    wanted = [gold.stacked(n, build(table.read()), c) for n, (build, c) in gold.PIPELINE_MARTS.items()]
+    assert rows(gold.read_stacked(store)) == rows(reduce(DataFrame.unionByName, wanted))
+
+
 def test_stopped_merge_changes_nothing_and_cleanup_spares_readers(spark):
     store = TableStore(spark, new_workspace(spark, "ranged"))
     first = spark.range(100).select(F.col("id").alias("k"), F.lit("a").alias("v"))
