@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import threading
 from functools import reduce
 
 import pytest
@@ -64,6 +65,22 @@ def test_merges_touch_only_their_ranges_and_keep_marts_current(spark):
     assert rows(table.read()) == rows(expected.filter("numero_pedido <> 7"))
 
 
+def test_marts_are_written_side_by_side(spark, monkeypatch):
+    store = TableStore(spark, new_workspace(spark, "side-by-side"))
+    table = RangedTable(store, "silver", "order_lines_clean", KEYS, bucket_rows=100)
+    table.create(made_up_lines(spark, random.Random(6), range(50), 100), 100)
+    meeting, replace = threading.Barrier(3, timeout=60), TableStore.replace
+
+    def together(self, *args):
+        meeting.wait()
+        replace(self, *args)
+
+    monkeypatch.setattr(TableStore, "replace", together)
+    IncrementalMarts(table)
+    wanted = [gold.stacked(n, build(table.read()), c) for n, (build, c) in gold.PIPELINE_MARTS.items()]
+    assert rows(gold.read_stacked(store)) == rows(reduce(DataFrame.unionByName, wanted))
+
+
 def test_marts_of_a_merged_table_leave_out_replaced_rows_once(spark, monkeypatch):
     draw, plans, replace = random.Random(4), [], TableStore.replace
     store = TableStore(spark, new_workspace(spark, "merged-marts"))
